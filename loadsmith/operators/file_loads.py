@@ -27,21 +27,23 @@ from loadsmith.operators.tables import Warehouse
 from loadsmith.sources.copy_text import read_copy_text
 
 
-def path_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
+def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """The first attempt folder under ``stage_dir`` whose write finished (``_SUCCESS``), if any.
 
-    Asks the Hadoop file system the path lives on, so it works for any
+    Asks the Hadoop file system the folder lives on, so it works for any
     shared store the cluster uses.
     """
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{stage_dir.rstrip('/')}/attempt-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    done = sorted(str(st.getPath().getParent().toString()) for st in found)
+    return done[0] if done else None
 
 
-def write_copy_files(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write rows as COPY text files: UTF-8, LF line ends, no header."""
-    df.select(encode_line(df, columns).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
+def write_copy_files(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Write rows as COPY text files into a new folder: UTF-8, LF line ends, no header."""
+    df.select(encode_line(df, columns).alias("value")).write.option("lineSep", "\n").text(path)
 
 
 class BadFilesError(RuntimeError):
@@ -53,17 +55,21 @@ def file_staged_load(
 ) -> LoadReport:
     """Write ``df`` as COPY text files under ``stage_dir``, then load the files.
 
-    Files already complete are reused, not rewritten.  The load id defaults to
-    one derived from ``stage_dir``, so a restart replaces its own rows.
+    Each write goes to a new ``attempt-*`` folder; a restart that finds a
+    complete attempt reuses its files instead of rewriting them, and an
+    unfinished attempt is simply ignored.  The load id defaults to one derived
+    from ``stage_dir``, so a restart replaces its own rows.
     """
     spark = wh.spark
     schema = df.schema
-    if not path_complete(spark, stage_dir):
-        write_copy_files(df, stage_dir, mode="overwrite")
-    read = read_copy_text(spark, stage_dir, schema)
+    files = complete_attempt(spark, stage_dir)
+    if files is None:
+        files = f"{stage_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+        write_copy_files(df, files)
+    read = read_copy_text(spark, files, schema)
     bad = read.bad.count()
     if bad:
-        raise BadFilesError(f"{bad} staged lines under {stage_dir} do not parse")
+        raise BadFilesError(f"{bad} staged lines under {files} do not parse")
     load_id = load_id or f"files:{stage_dir}"
     return commit_load(wh, stage_load(wh, read.good, table, load_id))
 
