@@ -91,15 +91,20 @@ def commit_log_table(wh: Warehouse) -> str:
     return name
 
 
-def _with_layout(wh: Warehouse, df: DataFrame, table: str, load_id: str, run_id: str) -> DataFrame:
-    """Project ``df`` onto the target's column order, adding the hidden columns."""
+def _with_layout(wh: Warehouse, df: DataFrame, table: str, load_id, run_id) -> DataFrame:
+    """Project ``df`` onto the target's column order, adding the hidden columns.
+
+    ``load_id`` and ``run_id`` are literals or columns (one load per row group).
+    """
     spec = wh.spec_of(table)
     schema = data_schema(wh, table)
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for {table}: {missing}")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    cols += [F.lit(load_id).alias(LOAD_COL), F.lit(run_id).alias(RUN_COL)]
+    load_col = load_id if not isinstance(load_id, str) else F.lit(load_id)
+    run_col = run_id if not isinstance(run_id, str) else F.lit(run_id)
+    cols += [load_col.alias(LOAD_COL), run_col.alias(RUN_COL)]
     if spec.distributed_by:
         cols.append(segment_of(spec.distributed_by, spec.n_segments).alias(SEG_COL))
     if spec.partition_by:
@@ -137,6 +142,36 @@ def stage_load(
     return PendingLoad(table, load_id, run_id, LoadReport(rows_sent, rows_loaded, seconds), declared_rows, records)
 
 
+def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str) -> dict[str, PendingLoad]:
+    """Stage many loads into ``table`` with one Spark job.
+
+    Each row names its load in ``load_col``; every load gets its own run
+    (``<load id>:<tag>``), so each can be committed or refused on its own.
+    Returns a handle per load that staged at least one row, with the staged
+    row count read back from the written partitions.
+    """
+    tag = uuid.uuid4().hex
+    run = F.concat(F.col(load_col), F.lit(":" + tag))
+    started = time.perf_counter()
+    _with_layout(wh, df, table, F.col(load_col), run).write.mode("append").insertInto(table)
+    seconds = time.perf_counter() - started
+    counts = (
+        wh.spark.table(table)
+        .where(F.col(RUN_COL).endswith(":" + tag))
+        .groupBy(LOAD_COL, RUN_COL)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    return {
+        r[LOAD_COL]: PendingLoad(table, r[LOAD_COL], r[RUN_COL], LoadReport(r["n"], r["n"], seconds)) for r in counts
+    }
+
+
+def empty_pending(table: str, load_id: str) -> PendingLoad:
+    """Handle for a load that staged no rows (nothing to drop, nothing to show)."""
+    return PendingLoad(table, load_id, f"{load_id}:empty", LoadReport(0, 0, 0.0))
+
+
 def discard(wh: Warehouse, pending: PendingLoad) -> None:
     """Drop a refused run's staged partitions; the target is unchanged.
 
