@@ -265,3 +265,52 @@ def report_frame(spark, report: LoadReport) -> DataFrame:
         ]
     )
     return spark.createDataFrame([report.as_row()], schema)
+
+
+@dataclass
+class PartOutcome:
+    """Result of loading one part of a partitioned load."""
+
+    part: int
+    attempts: int
+    rows: int
+    pending: PendingLoad | None
+
+
+def load_parts_until_complete(
+    wh: Warehouse,
+    parts: dict[int, DataFrame],
+    table: str,
+    load_id: str,
+    max_rounds: int = 5,
+) -> list[PartOutcome]:
+    """Load each part as its own run; rerun only failed parts, round after round.
+
+    A part succeeds when its write job finishes and its staged count equals
+    the rows it sent; a failed write leaves nothing behind (Spark discards
+    uncommitted task output).  When every part has one successful run, all
+    of them are committed together, so the load becomes visible whole.
+    Raises when a part still fails after ``max_rounds``.
+    """
+    done: dict[int, PendingLoad] = {}
+    attempts = {p: 0 for p in parts}
+    for _round in range(max_rounds):
+        pending_parts = [p for p in sorted(parts) if p not in done]
+        if not pending_parts:
+            break
+        for p in pending_parts:
+            attempts[p] += 1
+            try:
+                staged = stage_load(wh, parts[p], table, f"{load_id}#part{p}")
+            except Exception:
+                continue
+            if staged.sound:
+                done[p] = staged
+            else:
+                discard(wh, staged)
+    missing = [p for p in parts if p not in done]
+    if missing:
+        raise LoadRefused(f"load {load_id}: parts {missing} still failing after {max_rounds} rounds")
+    if not commit_chain(wh, list(done.values())):
+        raise LoadRefused(f"load {load_id}: commit refused")
+    return [PartOutcome(p, attempts[p], done[p].report.rows_loaded, done[p]) for p in sorted(parts)]
