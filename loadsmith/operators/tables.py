@@ -110,6 +110,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = location.rstrip("/") if location else None
+        self._specs: dict[str, TargetSpec] = {}
 
     def database(self, schema_name: str) -> str:
         return f"{self.namespace}_{schema_name}" if self.namespace else schema_name
@@ -124,9 +125,15 @@ class Warehouse:
         return f"{_quote(self.database(schema_name))}.{_quote(table)}"
 
     def exists(self, table: str, schema_name: str = "public") -> bool:
-        return self.spark.catalog.tableExists(table, self.database(schema_name))
+        return self.spark.catalog.tableExists(f"{self.database(schema_name)}.{table}")
 
     def spec_of(self, qualified: str) -> TargetSpec:
+        """The layout of a table (read once from its properties, then remembered)."""
+        if qualified not in self._specs:
+            self._specs[qualified] = self._read_spec(qualified)
+        return self._specs[qualified]
+
+    def _read_spec(self, qualified: str) -> TargetSpec:
         props = {
             r["key"]: r["value"]
             for r in self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()
@@ -184,7 +191,9 @@ def create_table_like(wh: Warehouse, new_name: str, original: str, schema_name:
 
 def drop_table(wh: Warehouse, table: str, schema_name: str = "public") -> None:
     """Drop a target; a table that does not exist is not an error."""
-    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.qualified(table, schema_name)}")
+    qualified = wh.qualified(table, schema_name)
+    wh.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    wh._specs.pop(qualified, None)
 
 
 def data_schema(wh: Warehouse, qualified: str) -> T.StructType:

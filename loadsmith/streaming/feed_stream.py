@@ -45,7 +45,7 @@ from loadsmith.functions.json_records import (
     good_rows,
     validate_deliveries,
 )
-from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_load
+from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_load, staged_rows
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 
 FEED_RECORD_SCHEMA = T.StructType(
@@ -134,21 +134,42 @@ class FeedLoader:
             self.targets[topic] = create_table(self.wh, T.StructType(cols), TargetSpec(ps.target, self.schema_name))
         self.quarantine = create_table(self.wh, QUARANTINE_SCHEMA, TargetSpec(self.quarantine_name, self.schema_name))
         self.offsets = create_table(self.wh, OFFSETS_SCHEMA, TargetSpec(f"{self.name}_offsets", self.schema_name))
+        self._state: tuple[set[int], dict[tuple[str, int], int]] | None = None
 
     def _load_id(self, batch_id: int, part: str) -> str:
         return f"{self.name}:{batch_id}:{part}"
 
+    def _committed_state(self) -> tuple[set[int], dict[tuple[str, int], int]]:
+        """Committed batch ids and offset high-water marks, read once per loader.
+
+        Both are small: one id per batch and one offset per topic partition.
+        Later batches keep them up to date after each commit.
+        """
+        if self._state is None:
+            prefix = self.name + ":"
+            ids = {
+                int(r["load_id"].split(":")[1])
+                for r in committed_commits(self.wh, self.offsets).select("load_id").collect()
+                if r["load_id"].startswith(prefix)
+            }
+            marks = {
+                (r["topic"], r["kpartition"]): r["m"]
+                for r in read_committed(self.wh, self.offsets)
+                .groupBy("topic", "kpartition")
+                .agg(F.max("max_offset").alias("m"))
+                .collect()
+            }
+            self._state = (ids, marks)
+        return self._state
+
     def already_committed(self, batch_id: int) -> bool:
-        marker = self._load_id(batch_id, "offsets")
-        return committed_commits(self.wh, self.offsets).where(F.col("load_id") == marker).limit(1).count() > 0
+        return batch_id in self._committed_state()[0]
 
     def committed_offsets(self) -> DataFrame:
         """Highest committed offset per (topic, kpartition): one row per topic partition."""
-        return (
-            read_committed(self.wh, self.offsets)
-            .groupBy("topic", "kpartition")
-            .agg(F.max("max_offset").alias("_hwm"))
-        )
+        marks = self._committed_state()[1]
+        rows = [(t, p, m) for (t, p), m in marks.items()]
+        return self.wh.spark.createDataFrame(rows, "topic string, kpartition int, _hwm bigint")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty() or self.already_committed(batch_id):
@@ -182,6 +203,11 @@ class FeedLoader:
                 pendings.append(stage_load(self.wh, marks, self.offsets, self._load_id(batch_id, "offsets"), records=records))
                 if not commit_chain(self.wh, pendings):
                     raise RuntimeError(f"micro-batch {batch_id} did not reconcile; nothing was committed")
+                ids, hwm = self._committed_state()
+                ids.add(batch_id)
+                for r in staged_rows(self.wh, self.offsets, pendings[-1].run_id).collect():
+                    key = (r["topic"], r["kpartition"])
+                    hwm[key] = max(hwm.get(key, r["max_offset"]), r["max_offset"])
             finally:
                 validated.unpersist()
         finally:
