@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -172,6 +173,19 @@ def empty_pending(table: str, load_id: str) -> PendingLoad:
     return PendingLoad(table, load_id, f"{load_id}:empty", LoadReport(0, 0, 0.0))
 
 
+def stage_all(wh: Warehouse, loads: list[tuple[DataFrame, str, str | None, int | None]]) -> list[PendingLoad]:
+    """Stage several independent loads ``(df, table, load_id, records)`` at once.
+
+    Each load is its own Spark job; submitting them from parallel threads
+    lets the scheduler run them side by side instead of one after another.
+    """
+    if len(loads) <= 1:
+        return [stage_load(wh, df, t, lid, records=rec) for df, t, lid, rec in loads]
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = [pool.submit(stage_load, wh, df, t, lid, None, rec) for df, t, lid, rec in loads]
+        return [f.result() for f in futures]
+
+
 def discard(wh: Warehouse, pending: PendingLoad) -> None:
     """Drop a refused run's staged partitions; the target is unchanged.
 

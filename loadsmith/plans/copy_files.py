@@ -14,7 +14,7 @@ from loadsmith.operators.file_loads import (
     read_in_file_order,
     write_copy_files,
 )
-from loadsmith.operators.loads import commit_chain, read_committed, stage_load
+from loadsmith.operators.loads import commit_chain, read_committed, stage_all
 from loadsmith.operators.tables import TargetSpec, create_table, read_specs
 from loadsmith.plans.common import job_warehouse
 from loadsmith.plans.readings_text import SCALAR_COLUMNS
@@ -133,12 +133,16 @@ def import_dump_lines(spark: SparkSession, wh, copy_lines: DataFrame, dump_spec:
     fresh = copy_lines.join(loaded, "file_name", "left_anti")
     read = parse_dump(fresh)
     read.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    read.lines.count()
     try:
-        pendings = [
-            stage_load(wh, read.good, target),
-            stage_load(wh, read.bad, quarantine),
-            stage_load(wh, fresh.select("file_name").distinct(), ledger),
-        ]
+        pendings = stage_all(
+            wh,
+            [
+                (read.good, target, None, None),
+                (read.bad, quarantine, None, None),
+                (fresh.select("file_name").distinct(), ledger, None, None),
+            ],
+        )
         commit_chain(wh, pendings)
     finally:
         read.lines.unpersist()

@@ -45,7 +45,7 @@ from loadsmith.functions.json_records import (
     good_rows,
     validate_deliveries,
 )
-from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_load, staged_rows
+from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_all, staged_rows
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 
 FEED_RECORD_SCHEMA = T.StructType(
@@ -172,11 +172,13 @@ class FeedLoader:
         return self.wh.spark.createDataFrame(rows, "topic string, kpartition int, _hwm bigint")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or self.already_committed(batch_id):
+        if self.already_committed(batch_id):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records = batch.count()
+            if records == 0:
+                return
             # Offsets are tracked per topic partition: a small, bounded table.
             hwm = F.broadcast(self.committed_offsets())
             fresh = (
@@ -186,21 +188,18 @@ class FeedLoader:
                 .drop("_hwm")
             )
             validated = validate_deliveries(fresh, self.schemas).persist(StorageLevel.MEMORY_AND_DISK)
+            # Materialise once, so the parallel writes below share the cached rows.
+            validated.count()
             try:
-                pendings = [
-                    stage_load(
-                        self.wh,
-                        good_rows(validated, ps, ["kpartition", "koffset"]),
-                        self.targets[topic],
-                        self._load_id(batch_id, topic),
-                        records=records,
-                    )
-                    for topic, ps in self.schemas.items()
-                ]
                 bad = bad_deliveries(validated, DELIVERY_KEY)
-                pendings.append(stage_load(self.wh, bad, self.quarantine, self._load_id(batch_id, "quarantine"), records=records))
                 marks = fresh.groupBy("topic", "kpartition").agg(F.max("koffset").alias("max_offset"))
-                pendings.append(stage_load(self.wh, marks, self.offsets, self._load_id(batch_id, "offsets"), records=records))
+                loads = [
+                    (good_rows(validated, ps, ["kpartition", "koffset"]), self.targets[topic], self._load_id(batch_id, topic), records)
+                    for topic, ps in self.schemas.items()
+                ]
+                loads.append((bad, self.quarantine, self._load_id(batch_id, "quarantine"), records))
+                loads.append((marks, self.offsets, self._load_id(batch_id, "offsets"), records))
+                pendings = stage_all(self.wh, loads)
                 if not commit_chain(self.wh, pendings):
                     raise RuntimeError(f"micro-batch {batch_id} did not reconcile; nothing was committed")
                 ids, hwm = self._committed_state()
