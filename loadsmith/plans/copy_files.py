@@ -48,6 +48,26 @@ QUARANTINE_SCHEMA = T.StructType(
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
+
+# Round trips return their source unchanged (DuckDB SQL).
+DOCUMENTS_COPY_ROUNDTRIP_SQL = "SELECT * FROM documents"
+PAGES_EXTERNAL_ROUNDTRIP_SQL = "SELECT * FROM pages"
+READINGS_EXTERNAL_TABLE_LOAD_SQL = f"SELECT {', '.join(SCALAR_COLUMNS)} FROM readings"
+READINGS_FILE_STAGED_LOAD_SQL = "SELECT * FROM readings"
+
+# Position of each reading in (read_ts nulls first, reading_id) order (DuckDB SQL).
+READINGS_ORDERED_LOAD_SQL = """
+SELECT row_number() OVER (ORDER BY read_ts ASC NULLS FIRST, reading_id ASC NULLS FIRST) AS position, reading_id, read_ts
+FROM readings
+"""
+
+# Position of each turn in (conv_id, turn, role, text) order, nulls first (DuckDB SQL).
+CONVERSATIONS_ORDERED_LOAD_SQL = """
+SELECT row_number() OVER (ORDER BY conv_id ASC NULLS FIRST, turn ASC NULLS FIRST, role ASC NULLS FIRST,
+                                   text ASC NULLS FIRST) AS position, conv_id, turn, role, text
+FROM conversations
+"""
+
 def roundtrip(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as COPY text files and read them back with ``df``'s schema."""
     path = new_scratch(spark, purpose)

@@ -80,6 +80,27 @@ HAVING count(*) FILTER (WHERE stored_seg <> expected) > 0
 _READING_SEG16 = duck_segment("reading_id", "16")
 
 
+
+# Rows, slice count and largest slice per segment when 12 tasks share six segments (DuckDB SQL).
+SEGMENT_SALTED_SPLIT_SQL = f"""
+WITH s AS (SELECT {_DEVICE_SEG6} AS seg_id, count(*) AS rows FROM readings GROUP BY ALL),
+t AS (SELECT count(*) AS total FROM readings),
+a AS (
+  SELECT r.seg_id, coalesce(s.rows, 0) AS rows,
+         greatest(CAST(ceil(coalesce(s.rows, 0) / ceil(t.total / 12.0)) AS INTEGER), 1) AS slices
+  FROM (SELECT CAST(range AS INTEGER) AS seg_id FROM range(6)) r LEFT JOIN s USING (seg_id), t
+)
+SELECT seg_id, CAST(rows AS BIGINT) AS rows, slices, CAST(ceil(rows / slices) AS BIGINT) AS max_slice_rows FROM a
+"""
+
+# One task partition per segment of six: rows and the segment it holds (DuckDB SQL).
+SEGMENT_REPARTITION_SQL = f"""
+WITH s AS (SELECT {_DEVICE_SEG6} AS seg_id, count(*) AS rows FROM readings GROUP BY ALL)
+SELECT r.partition_id, CAST(coalesce(s.rows, 0) AS BIGINT) AS rows,
+       CASE WHEN s.rows IS NULL THEN 0 ELSE 1 END AS segments, s.seg_id
+FROM (SELECT CAST(range AS INTEGER) AS partition_id FROM range(6)) r LEFT JOIN s ON s.seg_id = r.partition_id
+"""
+
 def readings_segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment (of six, by device_id) of every distinct reading."""
     readings = read_table(spark, data_dir, "readings").select("reading_id", "device_id")

@@ -20,6 +20,7 @@ from loadsmith.operators.loads import (
 )
 from loadsmith.operators.tables import TargetSpec, create_table
 from loadsmith.plans.common import job_warehouse
+from loadsmith.plans.duck_sql import duck_segment
 from loadsmith.session import read_table
 
 # Order count and total price per status, prices rounded half up to cents
@@ -33,6 +34,30 @@ GROUP BY o_orderstatus
 """
 
 
+
+# Rows per segment of six by o_orderkey (DuckDB SQL).
+ORDERS_SEGMENT_COUNTS_SQL = f"""
+SELECT {duck_segment("o_orderkey", "6")} AS seg_id, count(*) AS rows FROM orders GROUP BY ALL
+"""
+
+# Rows per segment of eight by (l_orderkey, l_linenumber) (DuckDB SQL).
+LINEITEM_COMPOSITE_SEGMENTS_SQL = f"""
+SELECT {duck_segment("coalesce(CAST(l_orderkey AS VARCHAR), '') || coalesce(CAST(l_linenumber AS VARCHAR), '')", "8")}
+       AS seg_id, count(*) AS rows
+FROM lineitem GROUP BY ALL
+"""
+
+# A bulk load returns its source unchanged (DuckDB SQL).
+LINEITEM_BULK_LOAD_SQL = "SELECT * FROM lineitem"
+
+# Rows visible per scenario and table after a committed and an aborted chain (DuckDB SQL).
+CUSTOMER_ORDERS_CHAIN_SQL = """
+SELECT 'commit' AS scenario, 'customer' AS table_name, count(*) AS rows FROM customer
+UNION ALL SELECT 'commit', 'orders', count(*) FROM orders
+UNION ALL SELECT 'abort', 'customer', 0
+UNION ALL SELECT 'abort', 'orders', 0
+"""
+
 def orders_minimum_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a target, stage every order, check counts, commit, and total by status."""
     orders = read_table(spark, data_dir, "orders")

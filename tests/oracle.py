@@ -23,6 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
