@@ -60,40 +60,50 @@ def repartition_by_segment(df: DataFrame, key: list[str], n_segments: int) -> Da
 
 def partition_contents(spark: SparkSession, df: DataFrame, n_partitions: int) -> DataFrame:
     """Rows, distinct segments and the segment held, per task partition (empty ones too)."""
-    stats = (
-        df.select(F.spark_partition_id().alias("partition_id"), "seg_id")
+    stats = df.select(F.spark_partition_id().alias("partition_id"), "seg_id").groupBy("partition_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("seg_id").cast("int").alias("segments"),
+        F.min("seg_id").alias("seg_id"),
+    )
+    zeros = spark.range(n_partitions).select(
+        F.col("id").cast("int").alias("partition_id"),
+        F.lit(0).cast("bigint").alias("rows"),
+        F.lit(0).alias("segments"),
+        F.lit(None).cast("int").alias("seg_id"),
+    )
+    return (
+        stats.unionByName(zeros)
         .groupBy("partition_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("seg_id").cast("int").alias("segments"),
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.max("segments").cast("int").alias("segments"),
             F.min("seg_id").alias("seg_id"),
         )
     )
-    parts = spark.range(n_partitions).select(F.col("id").cast("int").alias("partition_id"))
-    return parts.join(stats, "partition_id", "left").select(
-        "partition_id",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("segments", F.lit(0)).cast("int").alias("segments"),
-        "seg_id",
-    )
 
 
 def skew_report(spark: SparkSession, df: DataFrame, key: str, n_segments: int) -> DataFrame:
     """Rows, share, skew and top key per segment (empty segments included).
 
-    Ties for the top key go to the smallest key value.
+    Ties for the top key go to the smallest key value.  Empty segments are
+    added by a union with zero rows rather than a join, so no inferred
+    filter on the segment id is pushed below the per-key aggregate (which
+    would hash every row instead of every key).
     """
     per_key = key_counts(df, [key]).withColumn("seg_id", segment_of([key], n_segments))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
-    per_seg = per_key.groupBy("seg_id").agg(
-        F.sum("n").alias("rows"),
-        F.max_by(F.col(key), F.when(F.col(key).isNotNull(), F.struct(F.col("n"), -F.col(key)))).alias("top_device"),
+    top = F.when(F.col(key).isNotNull(), F.struct(F.col("n"), -F.col(key)))
+    zeros = segment_range(spark, n_segments).select(
+        "seg_id", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias(key)
     )
-    # One row per segment: a window over a table of n_segments rows is tiny.
-    full = segment_range(spark, n_segments).join(per_seg, "seg_id", "left").select(
-        "seg_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "top_device"
+    per_seg = (
+        per_key.select("seg_id", "n", key)
+        .unionByName(zeros)
+        .groupBy("seg_id")
+        .agg(F.sum("n").cast("bigint").alias("rows"), F.max_by(F.col(key), top).alias("top_device"))
     )
-    return full.select(
+    # One row per segment: a window over a table of n_segments rows is tiny.
+    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
+    return per_seg.select(
         "seg_id",
         "rows",
         (F.col("rows") / total).alias("share"),
@@ -177,14 +187,17 @@ def salted_split(df: DataFrame, key: list[str], n_segments: int, n_tasks: int) -
 def split_report(spark: SparkSession, split: DataFrame, n_segments: int) -> DataFrame:
     """Rows, slices and largest slice per segment 0..n-1 of a salted split."""
     per_slice = split.groupBy("seg_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.first("slices").alias("k"))
-    per_seg = per_slice.groupBy("seg_id").agg(
-        F.sum("n").alias("rows"), F.max("k").alias("slices"), F.max("n").alias("max_slice_rows")
+    zeros = segment_range(spark, n_segments).select(
+        "seg_id", F.lit(None).cast("int").alias("slice"), F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("k")
     )
-    return segment_range(spark, n_segments).join(per_seg, "seg_id", "left").select(
-        "seg_id",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("slices", F.lit(1)).cast("int").alias("slices"),
-        F.coalesce("max_slice_rows", F.lit(0)).cast("bigint").alias("max_slice_rows"),
+    return (
+        per_slice.unionByName(zeros)
+        .groupBy("seg_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.max("k").cast("int").alias("slices"),
+            F.max("n").cast("bigint").alias("max_slice_rows"),
+        )
     )
 
 
