@@ -2,8 +2,8 @@
 
 Files are read as text split on LF only (a CR before the LF is then dropped
 by the line rules), so a CR inside a field can never end a line early.
-Each line keeps its file and its 1-based line number: lines are numbered in
-file order, each file's lines forming a group bounded by that file's size.
+Each line keeps its file and its 1-based line number, counted in file order
+across the file's input splits (see :func:`number_lines`).
 """
 
 from __future__ import annotations
@@ -17,15 +17,43 @@ from pyspark.sql import types as T
 from loadsmith.functions.copytext import parse_lines
 
 
+def number_lines(lines: DataFrame, file_col: str) -> DataFrame:
+    """Add ``line_no``, the 1-based line number within each file.
+
+    ``lines`` must carry ``_block`` (the byte offset of the input split,
+    ``_metadata.file_block_start``) and ``_mid`` (a monotonically increasing id
+    taken right after the scan).  Each split numbers its own lines (a group
+    no larger than one split), and the line counts of the splits before it in
+    the same file (a small table: one row per split) give its offset, so a
+    large file is never gathered into one task.
+    """
+    local = F.row_number().over(Window.partitionBy(file_col, "_block").orderBy("_mid"))
+    counted = lines.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counted.select(
+        file_col,
+        "_block",
+        (F.sum("_n").over(Window.partitionBy(file_col).orderBy("_block")) - F.col("_n")).alias("_offset"),
+    )
+    return (
+        lines.withColumn("_local", local)
+        .join(offsets, [file_col, "_block"])
+        .withColumn("line_no", (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_local", "_offset", "_block", "_mid")
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Lines of every text file under ``path``: ``file_path``, ``line`` (and ``line_no``)."""
     raw = spark.read.option("lineSep", "\n").text(path)
-    lines = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
     if not numbered:
-        return lines
-    ordered = lines.withColumn("_mid", F.monotonically_increasing_id())
-    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("_mid"))
-    return ordered.select("file_path", line_no.cast("bigint").alias("line_no"), "line")
+        return raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    return number_lines(lines, "file_path").select("file_path", "line_no", "line")
 
 
 @dataclass

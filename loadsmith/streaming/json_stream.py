@@ -16,25 +16,31 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadsmith.operators.loads import commit_chain, committed_commits, stage_load
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
+from loadsmith.sources.copy_text import number_lines
 
 CORRUPT = "_corrupt_record"
 JSON_QUARANTINE_SCHEMA = T.StructType([T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
 
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1, schema: str = "value string") -> DataFrame:
-    """Lines of text files arriving under ``path``, a few files per micro-batch."""
-    return (
+    """Lines of text files arriving under ``path``, a few files per micro-batch.
+
+    Each line carries ``_block``, its input split's byte offset, so a batch
+    handler can number the lines of each file.
+    """
+    stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("lineSep", "\n")
         .text(path)
     )
+    return stream.select("*", F.col("_metadata.file_block_start").alias("_block"))
 
 
 @dataclass
@@ -98,10 +104,8 @@ class DumpFileLoader:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        # Within a micro-batch the rows come straight from the file scan, so
+        # the id follows each split's line order.
         lines = batch.withColumn("_mid", F.monotonically_increasing_id())
-        numbered = lines.select(
-            "file_name",
-            F.row_number().over(Window.partitionBy("file_name").orderBy("_mid")).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
-        )
+        numbered = number_lines(lines, "file_name").select("file_name", "line_no", F.col("value").alias("line"))
         self.importer(self.wh.spark, self.wh, numbered, self.dump_spec)
