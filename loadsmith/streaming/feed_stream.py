@@ -13,14 +13,18 @@ Loader
 :class:`FeedLoader` is a ``foreachBatch`` handler.  For every non-empty
 micro-batch it:
 
-1. drops records already loaded: duplicates within the batch, and records
-   whose offset is not above the highest committed offset of their
-   (topic, partition) -- a redelivery repeats an offset already seen;
+1. drops records already loaded: duplicates within the batch, and
+   deliveries whose (topic, partition, offset) a committed batch already
+   loaded.  Records above the highest committed offset of their topic
+   partition cannot have been seen and skip the lookup; the others are
+   checked against a ledger of loaded deliveries, read only from the lowest
+   offset in question upwards (Parquet statistics skip older ledger files);
 2. validates payloads against each topic's pinned schema (binding fields by
    name) and splits good objects per target from bad deliveries;
 3. stages the good rows of every target, the bad deliveries into the
-   quarantine and the batch's new offset high-water marks, then commits all
-   of them in one atomic step together with the batch's record count.
+   quarantine, the batch's deliveries into the ledger and its new offset
+   high-water marks, then commits all of them in one atomic step together
+   with the batch's record count.
 
 The commit is keyed by (stream name, batch id).  If the process stops after
 the commit but before Spark records progress, Spark replays the same batch
@@ -69,6 +73,14 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("kpartition", T.IntegerType()),
+        T.StructField("koffset", T.LongType()),
+    ]
+)
+
 OFFSETS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -134,6 +146,9 @@ class FeedLoader:
             self.targets[topic] = create_table(self.wh, T.StructType(cols), TargetSpec(ps.target, self.schema_name))
         self.quarantine = create_table(self.wh, QUARANTINE_SCHEMA, TargetSpec(self.quarantine_name, self.schema_name))
         self.offsets = create_table(self.wh, OFFSETS_SCHEMA, TargetSpec(f"{self.name}_offsets", self.schema_name))
+        self.deliveries = create_table(
+            self.wh, DELIVERIES_SCHEMA, TargetSpec(f"{self.name}_deliveries", self.schema_name)
+        )
         self._state: tuple[set[int], dict[tuple[str, int], int]] | None = None
 
     def _load_id(self, batch_id: int, part: str) -> str:
@@ -171,6 +186,23 @@ class FeedLoader:
         rows = [(t, p, m) for (t, p), m in marks.items()]
         return self.wh.spark.createDataFrame(rows, "topic string, kpartition int, _hwm bigint")
 
+    def fresh_deliveries(self, batch: DataFrame) -> DataFrame:
+        """One row per delivery of the batch that no committed batch has loaded."""
+        candidates = batch.dropDuplicates(DELIVERY_KEY)
+        marks = self._committed_state()[1]
+        if not marks:
+            return candidates
+        # Offset marks: one row per topic partition, a small bounded table.
+        hwm = F.broadcast(self.committed_offsets())
+        tagged = candidates.join(hwm, ["topic", "kpartition"], "left")
+        above = tagged.where(F.col("_hwm").isNull() | (F.col("koffset") > F.col("_hwm"))).drop("_hwm")
+        below = tagged.where(F.col("koffset") <= F.col("_hwm")).drop("_hwm")
+        lowest = below.agg(F.min("koffset")).first()[0]
+        if lowest is None:
+            return above
+        ledger = read_committed(self.wh, self.deliveries).where(F.col("koffset") >= F.lit(lowest))
+        return above.unionByName(below.join(ledger, DELIVERY_KEY, "left_anti"))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.already_committed(batch_id):
             return
@@ -179,14 +211,7 @@ class FeedLoader:
             records = batch.count()
             if records == 0:
                 return
-            # Offsets are tracked per topic partition: a small, bounded table.
-            hwm = F.broadcast(self.committed_offsets())
-            fresh = (
-                batch.dropDuplicates(DELIVERY_KEY)
-                .join(hwm, ["topic", "kpartition"], "left")
-                .where(F.col("_hwm").isNull() | (F.col("koffset") > F.col("_hwm")))
-                .drop("_hwm")
-            )
+            fresh = self.fresh_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
             validated = validate_deliveries(fresh, self.schemas).persist(StorageLevel.MEMORY_AND_DISK)
             # Materialise once, so the parallel writes below share the cached rows.
             validated.count()
@@ -198,6 +223,8 @@ class FeedLoader:
                     for topic, ps in self.schemas.items()
                 ]
                 loads.append((bad, self.quarantine, self._load_id(batch_id, "quarantine"), records))
+                seen = fresh.select(*DELIVERY_KEY).sortWithinPartitions(*DELIVERY_KEY)
+                loads.append((seen, self.deliveries, self._load_id(batch_id, "deliveries"), records))
                 loads.append((marks, self.offsets, self._load_id(batch_id, "offsets"), records))
                 pendings = stage_all(self.wh, loads)
                 if not commit_chain(self.wh, pendings):
@@ -209,6 +236,7 @@ class FeedLoader:
                     hwm[key] = max(hwm.get(key, r["max_offset"]), r["max_offset"])
             finally:
                 validated.unpersist()
+                fresh.unpersist()
         finally:
             batch.unpersist()
         if self.after_commit is not None:
