@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from loadsmith.plans.readings_text import SCALAR_COLUMNS
 from loadsmith.session import new_scratch, read_table
 from loadsmith.sources.copy_text import parse_copy_lines, read_copy_text
 
+LOG = logging.getLogger("loadsmith")
+
 # Field layout of the readings COPY dumps, in file order.
 DUMP_LAYOUT = T.StructType(
     [
@@ -204,6 +208,14 @@ def copy_dump_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_text_read_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder of readings dump files with the dump layout: (good rows, bad lines)."""
+    """Read a folder of readings dump files with the dump layout: (good rows, bad lines).
+
+    The number of bad lines is reported through the ``loadsmith`` logger.
+    """
     read = read_copy_text(spark, path, DUMP_LAYOUT)
+    bad = read.bad.count()
+    if bad:
+        LOG.warning("%d bad lines in COPY files under %s", bad, path)
+    else:
+        LOG.info("no bad lines in COPY files under %s", path)
     return read.good, read.bad
