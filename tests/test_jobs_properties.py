@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadsmith.plans import copy_files, feed_reports, load_audit, readings_loads, readings_segments, readings_text, tpch_loads
 from loadsmith.session import read_table
