@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.operators.loads import commit_chain, committed_commits, stage_load
+from loadsmith.operators.loads import commit_chain, committed_commits, stage_all
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 from loadsmith.sources.copy_text import number_lines
 
@@ -59,6 +59,13 @@ class JsonLinesLoader:
         self.quarantine = create_table(
             self.wh, JSON_QUARANTINE_SCHEMA, TargetSpec(f"{self.target_name}_quarantine", self.schema_name)
         )
+        self._committed: set[str] | None = None
+
+    def _already_committed(self, marker: str) -> bool:
+        """Whether a batch's commit exists (the log is read once per loader, then kept up to date)."""
+        if self._committed is None:
+            self._committed = {r["load_id"] for r in committed_commits(self.wh, self.target).select("load_id").collect()}
+        return marker in self._committed
 
     def _load_id(self, batch_id: int, part: str) -> str:
         return f"{self.name}:{batch_id}:{part}"
@@ -76,19 +83,21 @@ class JsonLinesLoader:
         if batch.isEmpty():
             return
         marker = self._load_id(batch_id, "rows")
-        if committed_commits(self.wh, self.target).where(F.col("load_id") == marker).limit(1).count():
+        if self._already_committed(marker):
             return
         parsed = self.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed.count()
         try:
             bad_row = F.col("r").isNull() | F.col(f"r.{CORRUPT}").isNotNull()
             good = parsed.where(~bad_row).select(*[F.col(f"r.{f.name}").alias(f.name) for f in self.schema.fields])
             bad = parsed.where(bad_row).select(F.col("value").alias("line"), F.lit("line is not a JSON record of the schema").alias("reason"))
-            pendings = [
-                stage_load(self.wh, good, self.target, marker),
-                stage_load(self.wh, bad, self.quarantine, self._load_id(batch_id, "quarantine")),
-            ]
+            pendings = stage_all(
+                self.wh,
+                [(good, self.target, marker, None), (bad, self.quarantine, self._load_id(batch_id, "quarantine"), None)],
+            )
             if not commit_chain(self.wh, pendings):
                 raise RuntimeError(f"micro-batch {batch_id} did not reconcile")
+            self._committed.add(marker)
         finally:
             parsed.unpersist()
 
