@@ -178,8 +178,10 @@ def stage_all(wh: Warehouse, loads: list[tuple[DataFrame, str, str | None, int |
 
     Each load is its own Spark job; submitting them from parallel threads
     lets the scheduler run them side by side instead of one after another.
+    Loads into the same table run one after another: concurrent writes into
+    one table location would share the output committer's work folder.
     """
-    if len(loads) <= 1:
+    if len(loads) <= 1 or len({t for _, t, _, _ in loads}) < len(loads):
         return [stage_load(wh, df, t, lid, records=rec) for df, t, lid, rec in loads]
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
         futures = [pool.submit(stage_load, wh, df, t, lid, None, rec) for df, t, lid, rec in loads]
