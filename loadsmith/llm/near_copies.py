@@ -13,8 +13,8 @@ confirmed on the full shingle sets:
 1. Every text is compared with the most connected text of its buckets.  For
    most groups of copies this already joins the whole group.
 2. Where a bucket still holds several groups, the texts outside its largest
-   group are compared with all others of the bucket, in blocks of bounded
-   size that look at the sketches first.
+   group look for their closest text in every other group of the bucket, in
+   blocks of bounded size that compare sketches before sets.
 
 So a group of copies costs about one comparison for each copy, and still no
 candidate pair between two groups is left out.
@@ -39,8 +39,8 @@ SIMILARITY = 0.75
 #: Sketch coordinates, and how many of them make a band.  At a similarity of
 #: 0.75 a pair shares none of the 32 bands with a probability of 5 in a million.
 BINS, BAND = 128, 4
-#: Coordinates by which two sketches may fall short of the similarity and still be
-#: compared in full: four standard deviations of a binomial count.
+#: Standard deviations, of a binomial count, by which two sketches may fall short of
+#: the similarity and still have their sets compared.
 SHORTFALL = 4
 #: Rows of a bucket that meet in one comparison.
 BLOCK = 4096
@@ -103,8 +103,10 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b, data, offsets in text_runs(batch.column(1)):
-            sets = [s.view(np.int64) for s in _sets(data, offsets)[1]]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            sets = _sets(data, offsets)[1]
+            short = pa.array([np.unique(s.astype(np.uint32)).tobytes() for s in sets], pa.binary())
+            full = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], full, short], ["node", "shingles", "short"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -117,30 +119,45 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(100 * F.col("common") >= round(100 * similarity) * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _compare_blocks(least: int):
-    """Pairs of one block whose sketches agree in at least ``least`` bins and whose groups differ."""
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets."""
+    common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+    return common / (len(a) + len(b) - common)
 
-    def pairs_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        node, group = rows["node"].to_numpy(), rows["grp"].to_numpy()
-        seeks = np.flatnonzero(rows["seeks"].to_numpy(zero_copy_only=False))
-        mates = np.flatnonzero(rows["mate"].to_numpy(zero_copy_only=False))
+
+def _compare_blocks(least: int, similarity: float):
+    """The closest link of each seeker of a block to each other group, judged by 32-bit shingles.
+
+    Sketches that agree in fewer than ``least`` bins are passed over, and a
+    pair is compared only in the first bucket that it shares.
+    """
+
+    def pairs_of(rows: pa.Table) -> list[tuple[int, int]]:
+        node, group, bucket = rows["node"].to_numpy(), rows["grp"].to_numpy(), rows["bucket"][0].as_py()
+        seeks = np.flatnonzero(rows["seeks"].to_numpy())
+        mates = np.flatnonzero(rows["mate"].to_numpy())
         values = np.frombuffer(b"".join(rows["bytes"].to_pylist()), dtype=np.uint8).reshape(len(node), BINS)
-        a, b = [], []
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), BINS // BAND)
+        sets = [np.frombuffer(s, dtype=np.uint32) for s in rows["short"].to_pylist()]
+        found = []
         for k in seeks:
-            near = mates[(values[mates] == values[k]).sum(axis=1) >= least]
-            near = near[group[near] != group[k]]
-            a.append(np.full(len(near), node[k]))
-            b.append(node[near])
-        return (np.concatenate(a), np.concatenate(b)) if a else (node[:0], node[:0])
+            near = mates[group[mates] != group[k]]
+            near = near[(values[near] == values[k]).sum(axis=1) >= least]
+            near = near[(bands[near] == bands[k]).argmax(axis=1) == (bands[k] == bucket).argmax()]
+            best: dict[int, tuple[float, int]] = {}
+            for m in near:
+                link = _similarity(sets[k], sets[m]), int(node[m])
+                if link[0] > similarity - 0.001:
+                    best[group[m]] = max(link, best.get(group[m], link))
+            found += [(int(node[k]), m) for _, m in best.values()]
+        return found
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def done(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            a, b = pairs_of(rows)
-            if len(a):
-                pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            if pairs := pairs_of(rows):
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], ["a", "b"])
 
         for batch in batches:
             bucket, block = batch.column("bucket").to_numpy(), batch.column("block").to_numpy()
@@ -198,7 +215,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     pairs = best.select(F.col("node").alias("a"), F.col("best.hub.node").alias("b"))
 
     wanted = written(degree.select(F.col("node").alias("id")), "candidate-ids")
-    sets = written(rows.join(small_side(wanted, BROADCAST_IDS), "id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>"), "shingle-sets")
+    sets = written(rows.join(small_side(wanted, BROADCAST_IDS), "id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>, short binary"), "shingle-sets")
     links = written(_linked(pairs, sets, similarity), "links")
     groups = connected_components(links)
 
@@ -210,13 +227,14 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
     every = F.sequence(F.lit(0), parts - 1)
-    blocks = F.transform(every, lambda i: F.struct((i * parts + part).alias("block"), F.lit(False).alias("seeks"), F.lit(True).alias("mate")))
-    seeking = F.transform(every, lambda j: F.struct((part * parts + j).alias("block"), F.lit(True).alias("seeks"), F.lit(False).alias("mate")))
-    dealt = left.select("bucket", "node", "grp", F.inline(F.concat(blocks, F.when(F.col("seeks"), seeking).otherwise(F.array().cast(_BLOCKS)))))
-    dealt = dealt.join(nodes.select("node", "bytes"), "node").select("bucket", "block", "node", "grp", "seeks", "mate", "bytes")
-    dealt = dealt.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    as_mate = F.transform(every, lambda i: F.struct((i * parts + part).alias("block"), (F.col("seeks") & (i == part)).alias("seeking"), F.lit(True).alias("mate")))
+    others = F.filter(every, lambda j: F.col("seeks") & (j != part))
+    as_seeker = F.transform(others, lambda j: F.struct((part * parts + j).alias("block"), F.lit(True).alias("seeking"), F.lit(False).alias("mate")))
+    dealt = left.select("bucket", "node", "grp", F.inline(F.concat(as_mate, as_seeker))).withColumnRenamed("seeking", "seeks")
+    described = sets.select("node", "short").join(nodes.select("node", "bytes", "bands"), "node")
+    dealt = dealt.join(described, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
     deviation = (BINS * similarity * (1 - similarity)) ** 0.5
-    rest = dealt.mapInArrow(_compare_blocks(int(BINS * similarity - SHORTFALL * deviation)), "a long, b long").distinct()
+    rest = dealt.mapInArrow(_compare_blocks(int(BINS * similarity - SHORTFALL * deviation), similarity), "a long, b long").distinct()
     more = written(_linked(written(rest, "candidate-pairs"), sets, similarity), "links")
     groups = connected_components(links.union(more))
 
@@ -230,9 +248,6 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
-_BLOCKS = "array<struct<block:int,seeks:boolean,mate:boolean>>"
-
-
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its group of near copies, named by the smallest id, and whether it stays."""
     return near_copies(read_table(spark, data_dir, "documents"))
