@@ -11,9 +11,10 @@ Protocol
   staged are counted back from the run's partition, and both must equal the
   declared count when one is given; otherwise the commit is refused and the
   staged partition is dropped.
-* **Commit**: one append to the commit-log table names every run that
-  becomes visible.  A single append is one Spark job, so a chain of loads
-  into several targets becomes visible all at once or not at all.
+* **Commit**: one file, in a folder of its own, names every run that becomes
+  visible.  It appears in one step, so a chain of loads into several targets
+  becomes visible all at once or not at all, and commits of other loads can
+  happen at the same time.
 * **Read**: a reader sees, per load id, the latest committed run only, so a
   rerun under the same load id replaces exactly its own rows and leaves other
   loads untouched.
@@ -23,14 +24,16 @@ Committing moves no data: the staged files *are* the committed files.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadsmith.functions.segment_hash import segment_of
 from loadsmith.operators.tables import (
@@ -50,6 +53,10 @@ COMMIT_LOG_SCHEMA = (
 )
 
 
+#: Writes into one table take turns within a driver: they share its work folder.
+_TURNS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
 class LoadRefused(RuntimeError):
     """A commit was refused because counts did not reconcile."""
 
@@ -85,11 +92,24 @@ class PendingLoad:
         return self.declared_rows is None or self.declared_rows == rep.rows_loaded
 
 
-def commit_log_table(wh: Warehouse) -> str:
+def commit_folder(wh: Warehouse) -> str:
+    """Folder with one subfolder per commit, the location of the commit-log table."""
     wh.ensure_database(Warehouse.META_SCHEMA)
     name = wh.qualified(COMMIT_LOG, Warehouse.META_SCHEMA)
-    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({COMMIT_LOG_SCHEMA}) USING parquet")
-    return name
+    with _TURNS[name]:
+        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({COMMIT_LOG_SCHEMA}) USING parquet")
+    return wh.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def commit_log(wh: Warehouse) -> DataFrame:
+    """All commits so far; the folder is listed afresh, so those of other sessions are seen."""
+    files = wh.spark.read.schema(COMMIT_LOG_SCHEMA).option("recursiveFileLookup", "true")
+    return files.parquet(commit_folder(wh))
+
+
+def _append(wh: Warehouse, df: DataFrame, table: str) -> None:
+    with _TURNS[table]:
+        df.write.mode("append").insertInto(table)
 
 
 def _with_layout(wh: Warehouse, df: DataFrame, table: str, load_id, run_id) -> DataFrame:
@@ -136,7 +156,7 @@ def stage_load(
     obs = Observation(f"sent_{run_id}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     started = time.perf_counter()
-    _with_layout(wh, counted, table, load_id, run_id).write.mode("append").insertInto(table)
+    _append(wh, _with_layout(wh, counted, table, load_id, run_id), table)
     seconds = time.perf_counter() - started
     rows_sent = int(obs.get.get("rows", 0))
     rows_loaded = staged_rows(wh, table, run_id).count()
@@ -154,7 +174,7 @@ def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str) -> dict[
     tag = uuid.uuid4().hex
     run = F.concat(F.col(load_col), F.lit(":" + tag))
     started = time.perf_counter()
-    _with_layout(wh, df, table, F.col(load_col), run).write.mode("append").insertInto(table)
+    _append(wh, _with_layout(wh, df, table, F.col(load_col), run), table)
     seconds = time.perf_counter() - started
     counts = (
         wh.spark.table(table)
@@ -178,10 +198,9 @@ def stage_all(wh: Warehouse, loads: list[tuple[DataFrame, str, str | None, int |
 
     Each load is its own Spark job; submitting them from parallel threads
     lets the scheduler run them side by side instead of one after another.
-    Loads into the same table run one after another: concurrent writes into
-    one table location would share the output committer's work folder.
+    Loads into the same table take turns.
     """
-    if len(loads) <= 1 or len({t for _, t, _, _ in loads}) < len(loads):
+    if len(loads) <= 1:
         return [stage_load(wh, df, t, lid, records=rec) for df, t, lid, rec in loads]
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
         futures = [pool.submit(stage_load, wh, df, t, lid, None, rec) for df, t, lid, rec in loads]
@@ -194,8 +213,8 @@ def discard(wh: Warehouse, pending: PendingLoad) -> None:
     A partial partition spec drops every segment and range partition of the run.
     """
     wh.spark.sql(
-        f"ALTER TABLE {pending.table} DROP IF EXISTS PARTITION "
-        f"({LOAD_COL}='{pending.load_id}', {RUN_COL}='{pending.run_id}')"
+        f"ALTER TABLE {pending.table} DROP IF EXISTS PARTITION ({LOAD_COL} = :load, {RUN_COL} = :run)",
+        args={"load": pending.load_id, "run": pending.run_id},
     )
 
 
@@ -212,13 +231,12 @@ def commit_chain(wh: Warehouse, pendings: list[PendingLoad]) -> bool:
         for p in pendings:
             discard(wh, p)
         return False
-    log = commit_log_table(wh)
     commit_id = uuid.uuid4().hex
     now = time.time_ns()
     rows = [
         (commit_id, p.table, p.load_id, p.run_id, p.report.rows_loaded, p.records, now) for p in pendings
     ]
-    wh.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").insertInto(log)
+    wh.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.parquet(f"{commit_folder(wh)}/{commit_id}")
     return True
 
 
@@ -239,7 +257,7 @@ def bulk_load(wh: Warehouse, df: DataFrame, table: str, load_id: str | None = No
 
 def committed_commits(wh: Warehouse, table: str | None = None) -> DataFrame:
     """The latest committed run per (table, load id)."""
-    log = wh.spark.table(commit_log_table(wh))
+    log = commit_log(wh)
     if table is not None:
         log = log.where(F.col("table_name") == table)
     return (
@@ -261,6 +279,7 @@ def read_committed(wh: Warehouse, table: str, with_load_id: bool = False) -> Dat
     are pruned without being read.
     """
     runs = committed_runs(wh, table)
+    wh.spark.catalog.refreshTable(table)
     df = wh.spark.table(table).where(F.col(RUN_COL).isin(runs))
     keep = [f.name for f in data_schema(wh, table).fields]
     if with_load_id:
@@ -268,21 +287,6 @@ def read_committed(wh: Warehouse, table: str, with_load_id: bool = False) -> Dat
     return df.select(*keep)
 
 
-def visible_row_count(wh: Warehouse, table: str) -> int:
-    return read_committed(wh, table).count()
-
-
-def report_frame(spark, report: LoadReport) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("rows_sent", T.LongType()),
-            T.StructField("rows_loaded", T.LongType()),
-            T.StructField("seconds", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame([report.as_row()], schema)
-
-
 @dataclass
 class PartOutcome:
     """Result of loading one part of a partitioned load."""
@@ -298,35 +302,50 @@ def load_parts_until_complete(
     parts: dict[int, DataFrame],
     table: str,
     load_id: str,
-    max_rounds: int = 5,
+    patience: int = 5,
 ) -> list[PartOutcome]:
     """Load each part as its own run; rerun only failed parts, round after round.
 
     A part succeeds when its write job finishes and its staged count equals
     the rows it sent; a failed write leaves nothing behind (Spark discards
     uncommitted task output).  When every part has one successful run, all
-    of them are committed together, so the load becomes visible whole.
-    Raises when a part still fails after ``max_rounds``.
+    of them are committed together, so the load becomes visible whole.  They
+    replace all parts of an earlier run of the load, even if it had more.
+
+    Rounds go on as long as they complete parts.  After ``patience`` rounds in
+    a row without any, or at once if a part can't be planned (a missing
+    column, say), the staged parts are dropped and the error is raised.
     """
     done: dict[int, PendingLoad] = {}
     attempts = {p: 0 for p in parts}
-    for _round in range(max_rounds):
-        pending_parts = [p for p in sorted(parts) if p not in done]
-        if not pending_parts:
-            break
-        for p in pending_parts:
-            attempts[p] += 1
-            try:
-                staged = stage_load(wh, parts[p], table, f"{load_id}#part{p}")
-            except Exception:
-                continue
-            if staged.sound:
-                done[p] = staged
-            else:
-                discard(wh, staged)
-    missing = [p for p in parts if p not in done]
-    if missing:
-        raise LoadRefused(f"load {load_id}: parts {missing} still failing after {max_rounds} rounds")
-    if not commit_chain(wh, list(done.values())):
+    idle, cause = 0, None
+    try:
+        while len(done) < len(parts):
+            before = len(done)
+            for p in sorted(set(parts) - set(done)):
+                attempts[p] += 1
+                try:
+                    staged = stage_load(wh, parts[p], table, f"{load_id}#part{p}")
+                except (AnalysisException, ValueError):
+                    raise
+                except Exception as error:
+                    cause = error
+                    continue
+                if staged.sound:
+                    done[p] = staged
+                else:
+                    discard(wh, staged)
+            idle = idle + 1 if len(done) == before else 0
+            if idle >= patience:
+                missing = sorted(set(parts) - set(done))
+                raise LoadRefused(f"load {load_id}: parts {missing} failed in {patience} rounds in a row") from cause
+    except Exception:
+        for staged in done.values():
+            discard(wh, staged)
+        raise
+    new = {p.load_id for p in done.values()}
+    old = committed_commits(wh, table).where(F.col("load_id").startswith(f"{load_id}#part")).select("load_id").collect()
+    replaced = [empty_pending(table, r["load_id"]) for r in old if r["load_id"] not in new]
+    if not commit_chain(wh, [*done.values(), *replaced]):
         raise LoadRefused(f"load {load_id}: commit refused")
     return [PartOutcome(p, attempts[p], done[p].report.rows_loaded, done[p]) for p in sorted(parts)]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from loadsmith.functions.copytext import encode_line
 from loadsmith.functions.segment_hash import segment_of
+from loadsmith.session import written
 
 
 def assign_segments(df: DataFrame, key: list[str], n_segments: int, name: str = "seg_id") -> DataFrame:
@@ -147,7 +148,7 @@ def balance_segments(spark: SparkSession, seg_rows: dict[int, int], n_segments:
 
 
 def salted_split(df: DataFrame, key: list[str], n_segments: int, n_tasks: int) -> DataFrame:
-    """Spread rows over ``n_tasks`` slices, never mixing segments in a slice.
+    """Label rows with one of ``n_tasks`` slices, never mixing segments in a slice.
 
     ``cap = ceil(rows / n_tasks)``; a segment of ``r`` rows gets
     ``ceil(r / cap)`` slices whose sizes differ by at most one.  A row's slice
@@ -162,6 +163,8 @@ def salted_split(df: DataFrame, key: list[str], n_segments: int, n_tasks: int) -
     tagged = assign_segments(df, key, n_segments).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )
+    # Written once: two evaluations of a shuffled input may be partitioned differently.
+    tagged = written(tagged, "segment-rows")
     counts = tagged.groupBy("seg_id", "_pid").agg(F.count(F.lit(1)).alias("_n"))
     by_seg = Window.partitionBy("seg_id")
     offsets = counts.select(

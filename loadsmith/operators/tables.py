@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HIDDEN_PREFIX = "_"
 LOAD_COL = "_load_id"
 RUN_COL = "_run"
 SEG_COL = "_seg"
 RANGE_COL = "_range"
+HIDDEN_COLUMNS = frozenset((LOAD_COL, RUN_COL, SEG_COL, RANGE_COL))
 DEFAULT_RANGE = "default"
 
 _PROP = "loadsmith."
@@ -162,6 +162,8 @@ def create_table(wh: Warehouse, schema: T.StructType, spec: TargetSpec) -> str:
     Returns the qualified table name.  Only "already exists" is tolerated:
     any other failure (bad type, bad location) propagates.
     """
+    if taken := HIDDEN_COLUMNS.intersection(schema.fieldNames()):
+        raise ValueError(f"columns {sorted(taken)} of {spec.name} are reserved for the load protocol")
     for name in (spec.distributed_by or []) + ([spec.partition_by] if spec.partition_by else []):
         if name not in schema.fieldNames():
             raise ValueError(f"layout column {name!r} is not a column of {spec.name}")
@@ -199,7 +201,7 @@ def drop_table(wh: Warehouse, table: str, schema_name: str = "public") -> None:
 def data_schema(wh: Warehouse, qualified: str) -> T.StructType:
     """The table's own columns, without the hidden load and layout columns."""
     schema = wh.spark.table(qualified).schema
-    return T.StructType([f for f in schema.fields if not f.name.startswith(HIDDEN_PREFIX)])
+    return T.StructType([f for f in schema.fields if f.name not in HIDDEN_COLUMNS])
 
 
 def describe_columns(wh: Warehouse, qualified: str) -> DataFrame:

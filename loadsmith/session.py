@@ -43,6 +43,17 @@ def new_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/loadsmith/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it reread.
+
+    Every later use sees the same rows in the same places, also after an
+    executor was lost, and the lineage ends here.
+    """
+    path = new_scratch(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -124,6 +124,12 @@ def feed_stream(
     return stream.where(F.col("topic").isin(topics))
 
 
+def batch_key(spark: SparkSession, batch_id: int) -> str:
+    """Name of a micro-batch that another checkpoint's batches, also numbered from 0, don't share."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{batch_id}@{query}" if query else str(batch_id)
+
+
 @dataclass
 class FeedLoader:
     """``foreachBatch`` handler loading validated records into per-topic targets."""
@@ -149,12 +155,12 @@ class FeedLoader:
         self.deliveries = create_table(
             self.wh, DELIVERIES_SCHEMA, TargetSpec(f"{self.name}_deliveries", self.schema_name)
         )
-        self._state: tuple[set[int], dict[tuple[str, int], int]] | None = None
+        self._state: tuple[set[str], dict[tuple[str, int], int]] | None = None
 
     def _load_id(self, batch_id: int, part: str) -> str:
-        return f"{self.name}:{batch_id}:{part}"
+        return f"{self.name}:{batch_key(self.wh.spark, batch_id)}:{part}"
 
-    def _committed_state(self) -> tuple[set[int], dict[tuple[str, int], int]]:
+    def _committed_state(self) -> tuple[set[str], dict[tuple[str, int], int]]:
         """Committed batch ids and offset high-water marks, read once per loader.
 
         Both are small: one id per batch and one offset per topic partition.
@@ -163,7 +169,7 @@ class FeedLoader:
         if self._state is None:
             prefix = self.name + ":"
             ids = {
-                int(r["load_id"].split(":")[1])
+                r["load_id"].split(":")[1]
                 for r in committed_commits(self.wh, self.offsets).select("load_id").collect()
                 if r["load_id"].startswith(prefix)
             }
@@ -178,7 +184,7 @@ class FeedLoader:
         return self._state
 
     def already_committed(self, batch_id: int) -> bool:
-        return batch_id in self._committed_state()[0]
+        return batch_key(self.wh.spark, batch_id) in self._committed_state()[0]
 
     def committed_offsets(self) -> DataFrame:
         """Highest committed offset per (topic, kpartition): one row per topic partition."""
@@ -230,7 +236,7 @@ class FeedLoader:
                 if not commit_chain(self.wh, pendings):
                     raise RuntimeError(f"micro-batch {batch_id} did not reconcile; nothing was committed")
                 ids, hwm = self._committed_state()
-                ids.add(batch_id)
+                ids.add(batch_key(self.wh.spark, batch_id))
                 for r in staged_rows(self.wh, self.offsets, pendings[-1].run_id).collect():
                     key = (r["topic"], r["kpartition"])
                     hwm[key] = max(hwm.get(key, r["max_offset"]), r["max_offset"])
@@ -246,7 +252,7 @@ class FeedLoader:
         """Record count of every committed micro-batch (redeliveries included)."""
         marks = committed_commits(self.wh, self.offsets).where(F.col("load_id").startswith(self.name + ":"))
         return marks.select(
-            F.split(F.col("load_id"), ":").getItem(1).cast("bigint").alias("batch_id"),
+            F.substring_index(F.split(F.col("load_id"), ":").getItem(1), "@", 1).cast("bigint").alias("batch_id"),
             F.col("records").cast("bigint").alias("records"),
         )
 

@@ -2,9 +2,11 @@
 
 :class:`JsonLinesLoader` parses each micro-batch of JSON lines with the
 table's own schema (bound by name; a missing key is null), loads good rows
-and quarantines every line that does not parse, with its raw text.  Each
-batch commits once, keyed by (stream name, batch id); a replayed batch is
-recognised and skipped.
+and quarantines every other line with its raw text: malformed JSON, text after
+the record, unknown keys and values of another type.  Each batch commits once,
+keyed by (stream name, query, batch id), so a replayed batch is recognised and
+skipped.  The files of a batch are noted with it: a stream that starts over
+with a new checkpoint loads only files that are new.
 
 :class:`DumpFileLoader` loads COPY dump files arriving in a watched folder:
 each micro-batch's files are parsed and imported once per file (a ledger of
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.operators.loads import commit_chain, committed_commits, stage_all
+from loadsmith.functions.json_records import fits, field_value, kind_of, object_keys, parse_strict
+from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_all
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 from loadsmith.sources.copy_text import number_lines
+from loadsmith.streaming.feed_stream import batch_key
 
 CORRUPT = "_corrupt_record"
 JSON_QUARANTINE_SCHEMA = T.StructType([T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
@@ -40,7 +44,7 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
         .option("lineSep", "\n")
         .text(path)
     )
-    return stream.select("*", F.col("_metadata.file_block_start").alias("_block"))
+    return stream.select("*", F.col("_metadata.file_block_start").alias("_block"), F.col("_metadata.file_path").alias("_file"))
 
 
 @dataclass
@@ -59,6 +63,8 @@ class JsonLinesLoader:
         self.quarantine = create_table(
             self.wh, JSON_QUARANTINE_SCHEMA, TargetSpec(f"{self.target_name}_quarantine", self.schema_name)
         )
+        files = T.StructType([T.StructField("file", T.StringType())])
+        self.files = create_table(self.wh, files, TargetSpec(f"{self.target_name}_files", self.schema_name))
         self._committed: set[str] | None = None
 
     def _already_committed(self, marker: str) -> bool:
@@ -68,7 +74,7 @@ class JsonLinesLoader:
         return marker in self._committed
 
     def _load_id(self, batch_id: int, part: str) -> str:
-        return f"{self.name}:{batch_id}:{part}"
+        return f"{self.name}:{batch_key(self.wh.spark, batch_id)}:{part}"
 
     def parse(self, lines: DataFrame) -> DataFrame:
         with_corrupt = T.StructType(list(self.schema.fields) + [T.StructField(CORRUPT, T.StringType())])
@@ -77,7 +83,18 @@ class JsonLinesLoader:
             "columnNameOfCorruptRecord": CORRUPT,
             "timestampNTZFormat": self.timestamp_ntz_format,
         }
-        return lines.select(F.col("value"), F.from_json("value", with_corrupt, options).alias("r"))
+        parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("r"), parse_strict(F.col("value")).alias("v"))
+        names = F.array(*[F.lit(f.name) for f in self.schema.fields])
+        good = (kind_of(F.col("v")) == "object") & F.col(f"r.{CORRUPT}").isNull()
+        good &= F.forall(object_keys(F.col("v")), lambda key: F.array_contains(names, key))
+        for f in self.schema.fields:
+            value = field_value(F.col("v"), f.name)
+            if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+                right = (kind_of(value) == "string") & F.col(f"r.{f.name}").isNotNull()
+            else:
+                right = fits(value, f.dataType)
+            good &= value.isNull() | (kind_of(value) == "null") | right
+        return parsed.select("value", "r", F.coalesce(good, F.lit(False)).alias("good"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -85,16 +102,20 @@ class JsonLinesLoader:
         marker = self._load_id(batch_id, "rows")
         if self._already_committed(marker):
             return
+        files = None
+        if "_file" in batch.columns:
+            loaded = read_committed(self.wh, self.files).withColumnRenamed("file", "_file")
+            batch = batch.join(loaded, "_file", "left_anti")
+            files = batch.select(F.col("_file").alias("file")).distinct()
         parsed = self.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
         parsed.count()
         try:
-            bad_row = F.col("r").isNull() | F.col(f"r.{CORRUPT}").isNotNull()
-            good = parsed.where(~bad_row).select(*[F.col(f"r.{f.name}").alias(f.name) for f in self.schema.fields])
-            bad = parsed.where(bad_row).select(F.col("value").alias("line"), F.lit("line is not a JSON record of the schema").alias("reason"))
-            pendings = stage_all(
-                self.wh,
-                [(good, self.target, marker, None), (bad, self.quarantine, self._load_id(batch_id, "quarantine"), None)],
-            )
+            good = parsed.where("good").select(*[F.col(f"r.{f.name}").alias(f.name) for f in self.schema.fields])
+            bad = parsed.where("not good").select(F.col("value").alias("line"), F.lit("line is not a JSON record of the schema").alias("reason"))
+            loads = [(good, self.target, marker, None), (bad, self.quarantine, self._load_id(batch_id, "quarantine"), None)]
+            if files is not None:
+                loads.append((files, self.files, self._load_id(batch_id, "files"), None))
+            pendings = stage_all(self.wh, loads)
             if not commit_chain(self.wh, pendings):
                 raise RuntimeError(f"micro-batch {batch_id} did not reconcile")
             self._committed.add(marker)
