@@ -2,8 +2,7 @@
 
 * **File-staged**: rows are first written as COPY text files, which double
   as a restart point; the load then reads the files, never the source.  A
-  restart that finds the files complete (Spark's ``_SUCCESS`` marker) loads
-  them again under the same load id, so every row is loaded exactly once.
+  restart that finds the files complete loads them again under the same load id, so every row is loaded exactly once.
 * **External table**: rows are published as delimited files; a text table is
   defined over the folder, a view parses its lines into the typed columns,
   and ``INSERT … SELECT`` from the view loads the target.  Row order is not
@@ -17,37 +16,45 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.functions.copytext import encode_line, parse_lines
+from loadsmith.functions.copytext import encode_line
 from loadsmith.operators.loads import LoadReport, commit_load, stage_load
 from loadsmith.operators.tables import Warehouse
-from loadsmith.sources.copy_text import read_copy_text
+from loadsmith.sources.copy_text import parse_copy_lines, read_copy_text
 
 
-def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """The first attempt folder under ``stage_dir`` whose write finished (``_SUCCESS``), if any.
+def complete_attempt(spark: SparkSession, stage_dir: str) -> tuple[str, int] | None:
+    """The first attempt under ``stage_dir`` whose files are complete, and how many rows they hold.
 
+    An attempt is complete once its row count was written after its files.
     Asks the Hadoop file system the folder lives on, so it works for any
     shared store the cluster uses.
     """
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{stage_dir.rstrip('/')}/attempt-*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{stage_dir.rstrip('/')}/rows-*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    done = sorted(str(st.getPath().getParent().toString()) for st in found)
-    return done[0] if done else None
+    counts = sorted(str(st.getPath().getParent().toString()) for st in fs.globStatus(pattern) or [])
+    if not counts:
+        return None
+    folder, _, name = counts[0].rpartition("/rows-")
+    return f"{folder}/attempt-{name}", spark.read.schema("rows long").json(counts[0]).first()["rows"]
 
 
-def write_copy_files(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write rows as COPY text files into a new folder: UTF-8, LF line ends, no header."""
-    df.select(encode_line(df, columns).alias("value")).write.option("lineSep", "\n").text(path)
+def write_copy_files(df: DataFrame, path: str, columns: list[str] | None = None) -> int:
+    """Write rows as COPY text files into a new folder and return their number.
 
-
-class BadFilesError(RuntimeError):
-    """Staged files held lines that do not parse; nothing was loaded."""
+    The files are UTF-8 with LF line ends and no header.  Readers drop a
+    byte-order mark at the start of a file, so a text that begins with one is
+    escaped there.
+    """
+    written = Observation(f"written_{uuid.uuid4().hex}")
+    lines = df.observe(written, F.count(F.lit(1)).alias("rows")).select(encode_line(df, columns).alias("value"))
+    marked = F.regexp_replace("value", F.lit("\\A\ufeff"), F.lit("\\\\\ufeff"))
+    lines.select(marked.alias("value")).write.option("lineSep", "\n").text(path)
+    return int(written.get.get("rows", 0))
 
 
 def file_staged_load(
@@ -58,20 +65,20 @@ def file_staged_load(
     Each write goes to a new ``attempt-*`` folder; a restart that finds a
     complete attempt reuses its files instead of rewriting them, and an
     unfinished attempt is simply ignored.  The load id defaults to one derived
-    from ``stage_dir``, so a restart replaces its own rows.
+    from ``stage_dir``, so a restart replaces its own rows.  The commit is
+    refused unless as many rows are loaded as the source sent to the files.
     """
     spark = wh.spark
-    schema = df.schema
-    files = complete_attempt(spark, stage_dir)
-    if files is None:
-        files = f"{stage_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-        write_copy_files(df, files)
-    read = read_copy_text(spark, files, schema)
-    bad = read.bad.count()
-    if bad:
-        raise BadFilesError(f"{bad} staged lines under {files} do not parse")
-    load_id = load_id or f"files:{stage_dir}"
-    return commit_load(wh, stage_load(wh, read.good, table, load_id))
+    attempt = complete_attempt(spark, stage_dir)
+    if attempt is None:
+        name = uuid.uuid4().hex
+        files = f"{stage_dir.rstrip('/')}/attempt-{name}"
+        rows = write_copy_files(df, files)
+        spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.json(f"{stage_dir.rstrip('/')}/rows-{name}")
+    else:
+        files, rows = attempt
+    read = read_copy_text(spark, files, df.schema, as_written=True)
+    return commit_load(wh, stage_load(wh, read.good, table, load_id or f"files:{stage_dir}", declared_rows=rows))
 
 
 def external_text_table(wh: Warehouse, folder: str, name: str, schema_name: str = "public") -> str:
@@ -86,32 +93,29 @@ def external_text_table(wh: Warehouse, folder: str, name: str, schema_name: str
 
 
 def external_table_view(wh: Warehouse, text_table: str, schema: T.StructType, view: str) -> str:
-    """A view over the text table with the typed columns of ``schema``.
+    """A view over the text table with the columns and types of ``schema``.
 
     Lines that do not parse are left out of the view; :func:`external_table_load`
     refuses the load when there are any.
     """
-    parsed = parse_lines(wh.spark.table(text_table), "value", schema)
-    parsed.createOrReplaceTempView(view)
+    read = parse_copy_lines(wh.spark.table(text_table), "value", schema, [], as_written=True)
+    read.good.createOrReplaceTempView(view)
     return view
 
 
 def external_table_load(
     wh: Warehouse, df: DataFrame, table: str, folder: str, columns: list[str] | None = None
 ) -> LoadReport:
-    """Publish ``df`` as delimited files, define an external table over them, insert-select it."""
-    cols = columns or df.columns
-    data = df.select(*cols)
-    write_copy_files(data, folder)
+    """Publish ``df`` as delimited files, define an external table over them, insert-select it.
+
+    The commit is refused unless the table yields as many rows as were published.
+    """
+    data = df.select(*(columns or df.columns))
+    rows = write_copy_files(data, folder)
     tag = uuid.uuid4().hex[:8]
     text_table = external_text_table(wh, folder, f"ext_{tag}")
     view = external_table_view(wh, text_table, data.schema, f"ext_view_{tag}")
-    parsed = wh.spark.table(view)
-    bad = parsed.where(F.col("_status") == "bad").count()
-    if bad:
-        raise BadFilesError(f"{bad} published lines do not parse")
-    rows = wh.spark.sql(f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {view} WHERE _status = 'good'")
-    return commit_load(wh, stage_load(wh, rows, table))
+    return commit_load(wh, stage_load(wh, wh.spark.table(view), table, declared_rows=rows))
 
 
 def ordered_write(df: DataFrame, order: list, path: str, n_files: int | None = None) -> None:
@@ -119,9 +123,11 @@ def ordered_write(df: DataFrame, order: list, path: str, n_files: int | None = N
 
     Range partitioning sends each key range to one task, whose file name
     carries the task index; sorting within the partition orders each file.
+    Without ``n_files`` there are up to ``spark.sql.shuffle.partitions`` ranges,
+    and adaptive execution joins neighbouring small ones.
     """
-    n = n_files or df.sparkSession.sparkContext.defaultParallelism
-    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.parquet(path)
+    ranges = df.repartitionByRange(n_files, *order) if n_files else df.repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.parquet(path)
 
 
 def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:

@@ -52,7 +52,8 @@ COMMIT_LOG_SCHEMA = (
     "records bigint, committed_ns bigint"
 )
 
-
+#: Most run ids that a reader lists in a filter.
+LISTED_RUNS = 1_000
 #: Writes into one table take turns within a driver: they share its work folder.
 _TURNS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -267,24 +268,27 @@ def committed_commits(wh: Warehouse, table: str | None = None) -> DataFrame:
     )
 
 
-def committed_runs(wh: Warehouse, table: str) -> list[str]:
-    """Run ids visible in ``table`` (catalog metadata, one per committed load)."""
-    return [r["run_id"] for r in committed_commits(wh, table).select("run_id").collect()]
-
-
-def read_committed(wh: Warehouse, table: str, with_load_id: bool = False) -> DataFrame:
-    """The rows readers may see: only the latest committed run of each load.
+def visible_rows(wh: Warehouse, table: str) -> DataFrame:
+    """Rows of the latest committed run of each load, hidden columns included.
 
-    The run filter is a partition filter, so uncommitted and superseded runs
-    are pruned without being read.
+    Up to ``LISTED_RUNS`` run ids become a partition filter, so other runs
+    are pruned without being read; more are matched by a join with the commit log.
     """
-    runs = committed_runs(wh, table)
+    runs = committed_commits(wh, table).select("run_id")
+    listed = [r["run_id"] for r in runs.limit(LISTED_RUNS + 1).collect()]
     wh.spark.catalog.refreshTable(table)
-    df = wh.spark.table(table).where(F.col(RUN_COL).isin(runs))
+    stored = wh.spark.table(table)
+    if len(listed) <= LISTED_RUNS:
+        return stored.where(F.col(RUN_COL).isin(listed))
+    return stored.join(runs, F.col(RUN_COL) == F.col("run_id"), "left_semi")
+
+
+def read_committed(wh: Warehouse, table: str, with_load_id: bool = False) -> DataFrame:
+    """The rows readers may see: only the latest committed run of each load."""
     keep = [f.name for f in data_schema(wh, table).fields]
     if with_load_id:
         keep.append(LOAD_COL)
-    return df.select(*keep)
+    return visible_rows(wh, table).select(*keep)
 
 
 @dataclass

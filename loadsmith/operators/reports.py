@@ -14,7 +14,7 @@ map-side partial aggregation followed by one shuffle on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -233,3 +233,45 @@ def task_seconds_model(reports: DataFrame) -> DataFrame:
         "seconds",
         F.greatest(candidates[best], F.lit(0.0)).cast("double").alias("predicted_seconds"),
     )
+
+
+def load_commit_latency(log: DataFrame) -> DataFrame:
+    """Per committed load: its staged runs and the time from the first staging to the first commit.
+
+    ``log`` has (load_id, run_id, event, logged_at); repeated entries change
+    nothing, and later commits of a load are replays.
+    """
+    event = F.lower(F.trim("event"))
+    staged, committed = event == "staged", event == "committed"
+    loads = log.groupBy("load_id").agg(
+        F.count_distinct(F.when(staged, F.col("run_id"))).alias("runs"),
+        F.min(F.when(staged, F.col("logged_at"))).alias("first_staged_at"),
+        F.min(F.when(committed, F.col("logged_at"))).alias("committed_at"),
+    )
+    micros = F.unix_micros("committed_at") - F.unix_micros("first_staged_at")
+    return loads.where(F.col("committed_at").isNotNull()).withColumn("latency_seconds", micros / 1e6)
+
+
+def stream_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each topic partition's committed offset trails the broker when a micro-batch commits.
+
+    ``commits`` has (topic, kpartition, batch_id, until_offset, committed_at),
+    ``records`` (topic, kpartition, koffset, broker_ts).  Both marks are running
+    maxima over time.  Time is cut into hours: a task orders one hour of one
+    topic partition, and the hours before it add one row each.
+    """
+    key = ["topic", "kpartition"]
+    no_long = F.lit(None).cast("bigint")
+    seen = records.select(*key, F.col("broker_ts").alias("at"), no_long.alias("batch_id"), no_long.alias("until"), "koffset")
+    done = commits.distinct().select(*key, F.col("committed_at").alias("at"), "batch_id", F.col("until_offset").alias("until"), no_long.alias("koffset"))
+    events = seen.union(done).withColumn("hour", F.date_trunc("hour", "at"))
+    earlier = Window.partitionBy(*key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy(*key, "hour").agg(F.max("until").alias("until"), F.max("koffset").alias("koffset"))
+    hours = hours.select(*key, "hour", F.max("until").over(earlier).alias("until_before"), F.max("koffset").over(earlier).alias("koffset_before"))
+    so_far = Window.partitionBy(*key, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = events.withColumns({"until": F.max("until").over(so_far), "koffset": F.max("koffset").over(so_far)})
+    marked = marked.where(F.col("batch_id").isNotNull()).join(hours, [*key, "hour"])
+    committed, latest = F.greatest("until", "until_before"), F.greatest("koffset", "koffset_before")
+    return marked.select(
+        *key, "batch_id", committed.alias("committed_offset"), latest.alias("latest_offset"), (latest + 1 - committed).alias("lag")
+    )

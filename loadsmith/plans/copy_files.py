@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadsmith.functions.copytext import DELIMITER, NULL_MARKER, clean_line, split_fields, split_is_exact
 from loadsmith.operators.file_loads import (
     external_table_load,
     file_staged_load,
@@ -16,8 +18,8 @@ from loadsmith.operators.file_loads import (
     read_in_file_order,
     write_copy_files,
 )
-from loadsmith.operators.loads import commit_chain, read_committed, stage_all
-from loadsmith.operators.tables import TargetSpec, create_table, read_specs
+from loadsmith.operators.loads import LoadRefused, commit_chain, committed_commits, empty_pending, read_committed, stage_all
+from loadsmith.operators.tables import LOAD_COL, TargetSpec, Warehouse, create_table, data_schema, read_specs
 from loadsmith.plans.common import job_warehouse
 from loadsmith.plans.readings_text import SCALAR_COLUMNS
 from loadsmith.session import new_scratch, read_table
@@ -76,7 +78,7 @@ def roundtrip(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as COPY text files and read them back with ``df``'s schema."""
     path = new_scratch(spark, purpose)
     write_copy_files(df, path)
-    read = read_copy_text(spark, path, df.schema)
+    read = read_copy_text(spark, path, df.schema, as_written=True)
     return read.good
 
 
@@ -192,6 +194,44 @@ def copy_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(wh, quarantine)
 
 
+def reimport_quarantined(wh: Warehouse, target: str, quarantine: str, layout: T.StructType, optional: int) -> str:
+    """Judge quarantined dump lines again under a new ``layout`` whose last ``optional`` fields may be missing.
+
+    Good lines move to the target, which gains the layout's new columns; the
+    others stay in the quarantine.  Both change in one commit, so a line is
+    never in two places, and a second call finds nothing to move.  Returns
+    the load id of the moved lines.
+    """
+    spark = wh.spark
+    have = set(data_schema(wh, target).fieldNames())
+    if new := [f for f in layout.fields if f.name not in have]:
+        spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+    held = read_committed(wh, quarantine)
+    line = clean_line(F.col("line"))
+    fields = split_fields(line)
+    missing = F.lit(len(layout.fields)) - F.size(fields)
+    # A line that ends in a dangling backslash would swallow what is added to it.
+    short = split_is_exact(line, fields) & missing.between(1, optional)
+    filled = F.when(short, F.concat(line, F.repeat(F.lit(DELIMITER + NULL_MARKER), missing))).otherwise(line)
+    read = parse_copy_lines(held.withColumn("filled", filled), "filled", layout, ["file_name", "line_no", "line", "reason"], as_written=True)
+    moved = f"reimport-{uuid.uuid4().hex}"
+    old = committed_commits(wh, quarantine).where("rows > 0").select("load_id").collect()
+    good = read.good.select("file_name", "line_no", *layout.fieldNames())
+    still_bad = read.lines.where("_status = 'bad'").select("file_name", "line_no", "line", F.col("_reason").alias("reason"))
+    staged = stage_all(wh, [(good, target, moved, None), (still_bad, quarantine, None, None)])
+    if not commit_chain(wh, [*staged, *(empty_pending(quarantine, r["load_id"]) for r in old)]):
+        raise LoadRefused(f"load {moved}: quarantined lines were not moved")
+    return moved
+
+
+def dump_file_reparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the dumps, then recover quarantined lines whose note is missing or followed by an extra text."""
+    wh, (target, quarantine, _) = _dump_import(spark, data_dir)
+    layout = T.StructType([*DUMP_LAYOUT.fields, T.StructField("extra", T.StringType())])
+    moved = reimport_quarantined(wh, target, quarantine, layout, optional=2)
+    return read_committed(wh, target, with_load_id=True).where(F.col(LOAD_COL) == moved).drop(LOAD_COL)
+
+
 def copy_dump_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: lines, good, bad and empty lines, and rows delivered twice."""
     copy_lines = read_table(spark, data_dir, "copy_lines")

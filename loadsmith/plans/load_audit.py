@@ -103,6 +103,31 @@ SELECT per.load_id, per.submissions,
 FROM per LEFT JOIN b USING (batch_id)
 """
 
+# Staged runs and time to commit of each committed load (DuckDB SQL).
+LOAD_COMMIT_LATENCY_SQL = """
+WITH e AS (SELECT load_id, run_id, lower(trim(event)) AS event, logged_at FROM commit_log)
+SELECT load_id, count(DISTINCT run_id) FILTER (event = 'staged') AS runs,
+       min(logged_at) FILTER (event = 'staged') AS first_staged_at,
+       min(logged_at) FILTER (event = 'committed') AS committed_at,
+       (epoch_us(min(logged_at) FILTER (event = 'committed')) - epoch_us(min(logged_at) FILTER (event = 'staged'))) / 1e6
+         AS latency_seconds
+FROM e GROUP BY load_id HAVING count(*) FILTER (event = 'committed') > 0
+"""
+
+# Committed and latest offsets at every commit of the stream (DuckDB SQL).
+STREAM_LAG_WATERMARK_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+marks AS (
+  SELECT topic, kpartition, batch_id,
+         (SELECT max(o.until_offset) FROM c o
+          WHERE o.topic = c.topic AND o.kpartition = c.kpartition AND o.committed_at <= c.committed_at) AS committed_offset,
+         (SELECT max(r.koffset) FROM feed_records r
+          WHERE r.topic = c.topic AND r.kpartition = c.kpartition AND r.broker_ts <= c.committed_at) AS latest_offset
+  FROM c
+)
+SELECT *, latest_offset + 1 - committed_offset AS lag FROM marks
+"""
+
 
 def load_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each load's partition reports into rows sent, rows loaded and task seconds."""
@@ -152,3 +177,13 @@ def load_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_seconds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn expected task seconds from partition size."""
     return reports.task_seconds_model(read_table(spark, data_dir, "task_reports"))
+
+
+def load_commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each committed load from its first staged run to its commit."""
+    return reports.load_commit_latency(read_table(spark, data_dir, "commit_log"))
+
+
+def stream_lag_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the committed offset with the latest one on the broker at every commit of the stream."""
+    return reports.stream_lag(read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "feed_records"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.operators import segments as seg
-from loadsmith.operators.loads import bulk_load, committed_runs
-from loadsmith.operators.tables import RUN_COL, SEG_COL, create_table, read_specs
+from loadsmith.operators.loads import bulk_load, visible_rows
+from loadsmith.operators.tables import SEG_COL, create_table, read_specs
 from loadsmith.plans.common import job_warehouse
 from loadsmith.plans.duck_sql import duck_segment
 from loadsmith.session import new_scratch, read_table
@@ -175,7 +175,7 @@ def readings_distributed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = job_warehouse(spark, "distributed")
     target = create_table(wh, readings.schema, spec)
     bulk_load(wh, readings, target)
-    stored = spark.table(target).where(F.col(RUN_COL).isin(committed_runs(wh, target)))
+    stored = visible_rows(wh, target)
     return stored.groupBy(F.col(SEG_COL).alias("seg_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("device_id").alias("devices")
     )

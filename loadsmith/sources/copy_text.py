@@ -65,9 +65,11 @@ class CopyRead:
     lines: DataFrame
 
 
-def parse_copy_lines(lines: DataFrame, line_col: str, schema: T.StructType, keep: list[str]) -> CopyRead:
+def parse_copy_lines(
+    lines: DataFrame, line_col: str, schema: T.StructType, keep: list[str], as_written: bool = False
+) -> CopyRead:
     """Split parsed lines into good typed rows and bad lines with a reason."""
-    parsed = parse_lines(lines, line_col, schema, keep=keep)
+    parsed = parse_lines(lines, line_col, schema, keep, as_written)
     good = parsed.where(F.col("_status") == "good").select(*keep, *schema.fieldNames())
     bad = parsed.where(F.col("_status") == "bad").select(
         *keep, F.col("_raw_line").alias(line_col), F.col("_reason").alias("reason")
@@ -75,11 +77,14 @@ def parse_copy_lines(lines: DataFrame, line_col: str, schema: T.StructType, keep
     return CopyRead(good, bad, parsed)
 
 
-def read_copy_text(spark: SparkSession, path: str, schema: T.StructType, with_position: bool = False) -> CopyRead:
+def read_copy_text(
+    spark: SparkSession, path: str, schema: T.StructType, with_position: bool = False, as_written: bool = False
+) -> CopyRead:
     """Read a folder of COPY text files with ``schema``.
 
-    With ``with_position`` the rows keep ``file_path`` and ``line_no``.
+    With ``with_position`` the rows keep ``file_path`` and ``line_no``.  Set
+    ``as_written`` for files that this library wrote, whose lines need no clean-up.
     """
     lines = read_text_lines(spark, path, numbered=with_position)
     keep = ["file_path", "line_no"] if with_position else []
-    return parse_copy_lines(lines, "line", schema, keep)
+    return parse_copy_lines(lines, "line", schema, keep, as_written)
