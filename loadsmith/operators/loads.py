@@ -156,24 +156,30 @@ def stage_load(
     run_id = uuid.uuid4().hex
     obs = Observation(f"sent_{run_id}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    pending = PendingLoad(table, load_id, run_id, LoadReport(0, 0, 0.0), declared_rows, records)
     started = time.perf_counter()
-    _append(wh, _with_layout(wh, counted, table, load_id, run_id), table)
-    seconds = time.perf_counter() - started
-    rows_sent = int(obs.get.get("rows", 0))
-    rows_loaded = staged_rows(wh, table, run_id).count()
-    return PendingLoad(table, load_id, run_id, LoadReport(rows_sent, rows_loaded, seconds), declared_rows, records)
+    try:
+        _append(wh, _with_layout(wh, counted, table, load_id, run_id), table)
+        seconds = time.perf_counter() - started
+        rows_sent = int(obs.get.get("rows", 0))
+        pending.report = LoadReport(rows_sent, staged_rows(wh, table, run_id).count(), seconds)
+    except Exception:
+        discard(wh, pending)
+        raise
+    return pending
 
 
-def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str) -> dict[str, PendingLoad]:
+def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col: str | None = None) -> dict[str, PendingLoad]:
     """Stage many loads into ``table`` with one Spark job.
 
     Each row names its load in ``load_col``; every load gets its own run
     (``<load id>:<tag>``), so each can be committed or refused on its own.
-    Returns a handle per load that staged at least one row, with the staged
-    row count read back from the written partitions.
+    A load staged several times names its runs in ``run_col``.  Returns a
+    handle per run that staged at least one row, by load id or name of the run,
+    with the staged row count read back from the written partitions.
     """
     tag = uuid.uuid4().hex
-    run = F.concat(F.col(load_col), F.lit(":" + tag))
+    run = F.concat(F.col(run_col or load_col), F.lit(":" + tag))
     started = time.perf_counter()
     _append(wh, _with_layout(wh, df, table, F.col(load_col), run), table)
     seconds = time.perf_counter() - started
@@ -185,7 +191,8 @@ def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str) -> dict[
         .collect()
     )
     return {
-        r[LOAD_COL]: PendingLoad(table, r[LOAD_COL], r[RUN_COL], LoadReport(r["n"], r["n"], seconds)) for r in counts
+        r[RUN_COL].removesuffix(":" + tag): PendingLoad(table, r[LOAD_COL], r[RUN_COL], LoadReport(r["n"], r["n"], seconds))
+        for r in counts
     }
 
 

@@ -34,13 +34,15 @@ does nothing, so nothing is lost or repeated.  Empty batches create no load.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from loadsmith.functions.json_records import (
     DELIVERY_KEY,
@@ -52,6 +54,9 @@ from loadsmith.functions.json_records import (
 from loadsmith.operators.loads import commit_chain, committed_commits, read_committed, stage_all, staged_rows
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 
+#: Records are matched with gaps by blocks of two to this power offsets.
+BLOCK_BITS = 16
+
 FEED_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -140,7 +145,10 @@ class FeedLoader:
     schema_name: str = "public"
     quarantine_name: str = "feed_quarantine"
     after_commit: Callable[[int], None] | None = None
+    #: Per topic, what to keep of each batch's good rows besides the rows, in a table ``<target>_summary``.
+    summaries: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     targets: dict[str, str] = field(default_factory=dict)
+    summary_tables: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for topic, ps in self.schemas.items():
@@ -150,6 +158,9 @@ class FeedLoader:
                 T.StructField("elem", T.IntegerType()),
             ] + list(ps.struct.fields)
             self.targets[topic] = create_table(self.wh, T.StructType(cols), TargetSpec(ps.target, self.schema_name))
+            if topic in self.summaries:
+                summary = self.summaries[topic](read_committed(self.wh, self.targets[topic]))
+                self.summary_tables[topic] = create_table(self.wh, summary.schema, TargetSpec(f"{ps.target}_summary", self.schema_name))
         self.quarantine = create_table(self.wh, QUARANTINE_SCHEMA, TargetSpec(self.quarantine_name, self.schema_name))
         self.offsets = create_table(self.wh, OFFSETS_SCHEMA, TargetSpec(f"{self.name}_offsets", self.schema_name))
         self.deliveries = create_table(
@@ -228,6 +239,9 @@ class FeedLoader:
                     (good_rows(validated, ps, ["kpartition", "koffset"]), self.targets[topic], self._load_id(batch_id, topic), records)
                     for topic, ps in self.schemas.items()
                 ]
+                for topic, summarise in self.summaries.items():
+                    good = good_rows(validated, self.schemas[topic], ["kpartition", "koffset"])
+                    loads.append((summarise(good), self.summary_tables[topic], self._load_id(batch_id, f"{topic}-summary"), records))
                 loads.append((bad, self.quarantine, self._load_id(batch_id, "quarantine"), records))
                 seen = fresh.select(*DELIVERY_KEY).sortWithinPartitions(*DELIVERY_KEY)
                 loads.append((seen, self.deliveries, self._load_id(batch_id, "deliveries"), records))
@@ -248,13 +262,48 @@ class FeedLoader:
         if self.after_commit is not None:
             self.after_commit(batch_id)
 
+    def backfill(self, records: DataFrame) -> None:
+        """Load records outside the stream, by the same rules, unless they were loaded before.
+
+        Such a load is numbered below 0, so no micro-batch has its name.
+        """
+        if self.fresh_deliveries(records).limit(1).count():
+            self.process_batch(records, -time.time_ns())
+
     def batch_counts(self) -> DataFrame:
         """Record count of every committed micro-batch (redeliveries included)."""
         marks = committed_commits(self.wh, self.offsets).where(F.col("load_id").startswith(self.name + ":"))
         return marks.select(
             F.substring_index(F.split(F.col("load_id"), ":").getItem(1), "@", 1).cast("bigint").alias("batch_id"),
             F.col("records").cast("bigint").alias("records"),
-        )
+        ).where("batch_id >= 0")
+
+
+def skipped_deliveries(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Deliveries that committed offsets passed without any committed range holding them.
+
+    ``commits`` has the committed offset ranges (topic, kpartition,
+    from_offset, until_offset), in any order and possibly overlapping.  One
+    task orders the ranges of a topic partition; the records between them are
+    found by a join on blocks of offsets.
+    """
+    key = ["topic", "kpartition"]
+    lowest = records.groupBy(*key).agg(F.min("koffset").alias("lowest"))
+    before = Window.partitionBy(*key).orderBy("from_offset", "until_offset").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = commits.select(*key, "from_offset", "until_offset").distinct().withColumn("reached", F.max("until_offset").over(before))
+    gaps = ranges.join(lowest, key).select(*key, F.greatest("reached", "lowest").alias("first"), F.col("from_offset").alias("end"))
+    block = lambda offset: F.shiftright(offset, BLOCK_BITS)
+    gaps = gaps.where(F.col("first") < F.col("end"))
+    gaps = gaps.withColumn("block", F.explode(F.sequence(block(F.col("first")), block(F.col("end") - 1))))
+    lost = records.withColumn("block", block(F.col("koffset"))).join(gaps, [*key, "block"])
+    lost = lost.where((F.col("koffset") >= F.col("first")) & (F.col("koffset") < F.col("end")))
+    return lost.select(*records.columns).dropDuplicates(DELIVERY_KEY)
+
+
+def run_every(stream: DataFrame, handler, checkpoint: str, seconds: float = 60) -> StreamingQuery:
+    """Start taking in what has arrived every ``seconds``, until the returned query is stopped."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds").start()
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
