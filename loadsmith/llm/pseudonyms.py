@@ -68,11 +68,11 @@ def _card(text: str, key: bytes) -> str | None:
 
 def _phone(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    area, exchange, line = int(digits[1:4]), int(digits[4:7]), int(digits[7:])
+    country, area, exchange, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
     if area < 200 or exchange < 200:
         return None
     rest, line = divmod(permute(((area - 200) * 800 + exchange - 200) * 10_000 + line, 6_400_000_000, key, "phone"), 10_000)
-    return _refill(text, f"1{rest // 800 + 200}{rest % 800 + 200}{line:04}")
+    return _refill(text, f"{country}{rest // 800 + 200}{rest % 800 + 200}{line:04}")
 
 
 def _ip(text: str, key: bytes) -> str | None:
@@ -83,14 +83,24 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    layout = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, layout).toordinal() - _FIRST_DAY
-    except ValueError:
-        return None
-    if not 0 <= day < _DAYS:
-        return None
-    return datetime.date.fromordinal(permute(day, _DAYS, key, "date") + _FIRST_DAY).strftime(layout)
+    """Permute a date; the month comes first only where the day can't.
+
+    Days up to the 12th and later ones are permuted among themselves, so a
+    pseudonym reads in the order of its original, and a date has the same one
+    in every layout.
+    """
+    for layout in ("%Y-%m-%d",) if text[4] == "-" else (f"%d{text[2]}%m{text[2]}%Y", f"%m{text[2]}%d{text[2]}%Y"):
+        try:
+            old = datetime.datetime.strptime(text, layout)
+        except ValueError:
+            continue
+        day = old.toordinal() - _FIRST_DAY
+        while 0 <= day < _DAYS:
+            day = permute(day, _DAYS, key, "date")
+            new = datetime.date.fromordinal(day + _FIRST_DAY)
+            if (new.day > 12) == (old.day > 12):
+                return new.strftime(layout)
+    return None
 
 
 def _email(text: str, key: bytes) -> str:
@@ -113,9 +123,9 @@ def _email(text: str, key: bytes) -> str:
     return "".join(reversed(out)) + at + host
 
 
-_RUN = re.compile(r"[+0-9][0-9 ().:/-]{5,}[0-9]")
+_RUN = re.compile(r"(?:\+|\(?[0-9])[0-9 ().:/-]{5,}[0-9]")
 _NUMBER = re.compile(
-    r"(?P<phone>(?<![0-9])\+?1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9]))"
+    r"(?P<phone>(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9]))"
     r"|(?P<date>(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\3[0-9]{4})(?![0-9]))"
     r"|(?P<ip>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9]))"
     r"|(?P<card>(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9]))"
@@ -147,7 +157,7 @@ def pseudonymise(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_co
     """Replace personal values in every text by pseudonyms.
 
     Covers payment cards with a valid check digit, North American phone
-    numbers, IPv4 addresses, dates from 1900 to 2099, and the names of e-mail
+    numbers with or without their country code, IPv4 addresses, dates from 1900 to 2099, and the names of e-mail
     addresses.  Anything that isn't valid in its format stays as it is.
     Returns one row per input row: ``doc_id``, ``text`` and ``n_card``,
     ``n_phone``, ``n_ip``, ``n_date``, ``n_email``.
