@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +90,9 @@ def positional_index(docs: DataFrame, phrases: DataFrame, id_column: str, text_c
     terms = written(terms, "benchmark-terms")
     n, full = terms.agg(F.count("*"), F.max("most")).first()
     passes = max(1, -(-n // TERMS_AT_ONCE))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    if passes > 1:
+        docs = written(docs, "numbered-texts")  # every pass has to see the same numbers
     out = None
     for k in range(passes):
         # With several passes a run of terms is cut up, so only single terms can be told apart.
@@ -99,7 +101,7 @@ def positional_index(docs: DataFrame, phrases: DataFrame, id_column: str, text_c
         for chosen, least in (([r.term for r in own if r.most == full], full), ([r.term for r in own if r.least < (full or 0)], min([r.least for r in own], default=1))):
             if chosen:
                 groups.append((chosen, least if passes == 1 and not slop else 1))
-        part = docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(_postings(groups, k == 0), _INDEX)
+        part = docs.mapInArrow(_postings(groups, k == 0), _INDEX)
         out = part if out is None else out.union(part)
     return written(out, "positional-index")
 
@@ -107,17 +109,15 @@ def positional_index(docs: DataFrame, phrases: DataFrame, id_column: str, text_c
 def _postings(groups: list[tuple[list[int], int]], with_documents: bool):
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(_Terms(terms), least) for terms, least in groups]
-        row = TaskContext.get().partitionId() << 40
         names = ["row", "id", "n_words", "term", "position"]
         for batch in batches:
-            for a, b, data, offsets in text_runs(batch.column(1)):
+            for a, b, data, offsets in text_runs(batch.column(2)):
                 words = hash_words(data, offsets, ALPHANUMERIC)
                 counts = np.diff(words.first)
-                rows = np.arange(row, row + b - a)
-                row += b - a
+                rows = batch.column(0)[a:b].to_numpy()
                 if with_documents:
                     none = pa.nulls(b - a, pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column(0)[a:b], pa.array(counts), none, none.cast(pa.int32())], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column(1)[a:b], pa.array(counts), none, none.cast(pa.int32())], names)
                 keep = np.zeros(len(words.hashes), dtype=bool)
                 for terms, least in held:
                     keep |= _in_runs(terms.hold(words.hashes), words.first, least)
