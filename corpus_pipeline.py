@@ -17,47 +17,66 @@ from loadsmith.llm.source_mix import mix_sources
 from loadsmith.llm.storage import small_side, written
 from loadsmith.session import read_table
 
-#: Ids sent to every task (8 bytes each) before documents are joined by a shuffle instead.
+#: Row keys sent to every task (8 bytes each) before documents are joined by a shuffle instead.
 BROADCAST_IDS = 1_000_000
+#: Column that tells rows apart from the first stage to the last, also where ids repeat or are null.
+ROW = "pipeline_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Give each row a key, in a written table so that every later read sees the same ones."""
+    return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id isn't in ``dropped``.
+    """Rows of ``docs`` whose key isn't in ``dropped`` (row_key)."""
+    keys = written(dropped.select(F.col("row_key").alias("dropped_row")), "dropped-rows")
+    return docs.join(small_side(keys, BROADCAST_IDS), docs[ROW] == F.col("dropped_row"), "left_anti")
 
-    A decision is tied to its document by id, so rows without an id stay.
-    """
-    ids = written(dropped.select(F.col("doc_id").alias("dropped_id")).where("dropped_id is not null"), "dropped-ids")
-    return docs.join(small_side(ids, BROADCAST_IDS), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+
+def _all_but_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group in ``groups`` (row_key, label), all rows but the one with the smallest doc_id."""
+    ids = docs.select(F.col(ROW).alias("row_key"), F.col("doc_id").alias("id"))
+    members = written(groups.join(ids, "row_key"), "group-members")
+    first = members.groupBy("label").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_key")).alias("first"))
+    return members.join(first.select("first.row_key"), "row_key", "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, rejects."""
-    return _without(docs, quality_scores(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0"))
+    docs = _keyed(docs)
+    return _without(docs, quality_scores(docs, read_table(spark, sf_dir, "labels"), key_column=ROW).where("predicted = 0"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_copies(docs).where("not kept"))
+    docs = _keyed(docs)
+    copies = exact_copies(docs, id_column=ROW).where("group_size > 1")
+    return _without(docs, _all_but_first(docs, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("label"))))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_copies(docs).where("not kept"))
+    docs = _keyed(docs)
+    groups = near_copies(docs, id_column=ROW)
+    return _without(docs, _all_but_first(docs, groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("label"))))
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    docs = _keyed(docs)
+    found = contamination(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW)
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("row_key")))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add to each document how many copies the mix takes (``copies``) and at what rate.
 
-    Documents with 0 copies stay in the table.  Rows without an id are taken once.
+    Documents with 0 copies stay in the table.
     """
-    mix = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), "copies", "rate").dropDuplicates(["mixed_id"])
-    mixed = docs.drop("copies", "rate").join(mix, docs["doc_id"] == F.col("mixed_id"), "left").drop("mixed_id")
-    return mixed.withColumns({"copies": F.coalesce("copies", F.lit(1)), "rate": F.coalesce("rate", F.lit(1.0))})
+    docs = _keyed(docs)
+    mix = mix_sources(docs, key_column=ROW).select(F.col("row_key").alias(ROW), "copies", "rate")
+    return docs.drop("copies", "rate").join(mix, ROW).drop(ROW)
 
 
 STAGES = [

@@ -126,7 +126,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b, data, offsets in text_runs(batch.column(1)):
             features = pa.FixedSizeListArray.from_arrays(pa.array(shape_features(data, offsets).ravel()), len(NAMES))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], features.cast(pa.list_(pa.float32()))], ["doc_id", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], features.cast(pa.list_(pa.float32())), batch.column(2)[a:b]], ["doc_id", "features", "row_key"])
 
 
 def held_out(id_) -> F.Column:
@@ -134,18 +134,21 @@ def held_out(id_) -> F.Column:
     return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = TRAINING_ROWS, key_column: str | None = None) -> DataFrame:
     """Score every text by a model fitted on the labelled ones.
 
     ``labels`` has doc_id and quality (1 good, 0 bad).  Returns one row per
     input row: ``doc_id``, ``held_out`` (its label took no part), ``score`` (0
-    to 1) and ``predicted`` (1 from a score of 0.7 on).
+    to 1) and ``predicted`` (1 from a score of 0.7 on), and with a
+    ``key_column``, a whole number that tells rows apart, also ``row_key``.
 
     Only the text decides a score.  A null text counts as empty and is scored
     like any other; labels that are null or have no document are ignored.
     Extra columns are ignored; an empty table gives an empty result.
     """
-    described = docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(_describe, "doc_id long, features array<float>")
+    key = (F.col(key_column) if key_column else F.lit(None)).cast("long")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), key.alias("row_key"))
+    described = rows.mapInArrow(_describe, "doc_id long, features array<float>, row_key long")
     described = written(described, "text-features")
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     rows = described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("features", "quality").toArrow()
@@ -155,10 +158,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(1).flatten().to_numpy().reshape(len(batch), len(NAMES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(values))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(values)), batch.column(2)], ["doc_id", "score", "row_key"])
 
-    scored = described.mapInArrow(score, "doc_id long, score double")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    scored = described.mapInArrow(score, "doc_id long, score double, row_key long")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"), *(["row_key"] if key_column else []))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

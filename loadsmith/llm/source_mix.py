@@ -127,12 +127,13 @@ def copies_by_size(sizes: DataFrame, multipliers: DataFrame, most_copies: int =
     return listed.select("source", F.inline(F.arrays_zip("entries", "copies"))).select("source", "entries.*", "copies")
 
 
-def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, key_column: str | None = None) -> DataFrame:
     """How often to take each document so that sources meet their target words.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words
     between white space), ``source_size``, ``target``, ``rate`` (copies before
-    rounding), ``copies`` and ``taken`` (copies times size).
+    rounding), ``copies`` and ``taken`` (copies times size), and with a
+    ``key_column``, a whole number that tells rows apart, also ``row_key``.
 
     A null text has no words; documents without words are taken once, as they
     weigh nothing.  Null is a source of its own, sorted last.  Documents of
@@ -142,7 +143,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     slice_ = F.pmod(F.xxhash64(F.col(id_column)), F.lit(SLICES)).cast("int")
-    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), size.alias("size"), slice_.alias("slice"))
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), size.alias("size"), slice_.alias("slice"), *([F.col(key_column).alias("row_key")] if key_column else []))
     docs = written(docs, "document-sizes")
     slices = docs.groupBy("source", "size", "slice").agg(F.count("*").alias("n"))
     sizes = written(slices.groupBy("source", "size").agg(F.sum("n").alias("n")), "source-sizes")
@@ -154,12 +155,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     before = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("source", "size", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     starts = _match(starts, copies, "inner", ("size",))
-    number = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("doc_id")) - 1
+    number = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("doc_id", *(["row_key"] if key_column else []))) - 1
     placed = _match(docs.withColumn("number", number), starts, "inner", ("size", "slice"))
     extra = (F.col("start") + F.col("number") < F.col("of_all") % F.col("among")).cast("long")
     taken = F.coalesce(F.floor(F.col("of_all") / F.col("among")) + extra, F.lit(1)).cast("long")
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("rate", F.lit(1.0)).alias("rate"), taken.alias("copies"), (taken * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("rate", F.lit(1.0)).alias("rate"), taken.alias("copies"), (taken * F.col("size")).alias("taken"), *(["row_key"] if key_column else [])
     )
 
 

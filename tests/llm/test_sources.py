@@ -70,6 +70,25 @@ def test_rules_aliases_and_odd_urls(spark):
     assert sorted((r.path, r.verdict) for r in found if r.page_id == 9) == [("", "allow"), ("/", "block")]
 
 
+def test_pipeline_decides_by_row(spark, tmp_path):
+    # Made-up texts: the bad ones shout.
+    dice = random.Random(1)
+    word = lambda: "".join(dice.choices("aeioulnrst", k=dice.randrange(2, 9)))
+    good = lambda: " ".join(word() for _ in range(80))
+    bad = lambda: " ".join(word().upper() + "!!" for _ in range(80))
+    rows = [(k, good() if k % 4 else bad()) for k in range(400)]
+    leak, shared, alone = good(), good(), good()
+    want = [t for k, t in rows if k % 4] + [shared, alone]
+    # Repeated rows, a clean row with the id of a bad one, and copies, bad and known texts without an id.
+    rows += [rows[1], rows[1], (4, shared), (None, bad()), (None, rows[5][1]), (None, rows[6][1] + " x"), (None, leak), (7, leak + " x"), (None, alone), (None, alone)]
+    spark.createDataFrame([(*r, "ab"[k % 2]) for k, r in enumerate(rows)], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k % 4 != 0)) for k in range(400) if k != 4], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    done = corpus_pipeline.run(spark, str(tmp_path))
+    assert done.columns == ["doc_id", "text", "source", "copies", "rate"]
+    assert sorted(r.text for r in done.collect()) == sorted(want)
+
+
 def test_pipeline_drops_what_its_stages_find(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     done = corpus_pipeline.run(spark, sf_small)
