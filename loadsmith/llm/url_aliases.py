@@ -49,18 +49,47 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return parts.join(best, "url", "left").select("url", "host", "path", "best.rule", "best.verdict")
 
 
+def _without_dots(path: F.Column) -> F.Column:
+    """Apply the ``.`` and ``..`` segments of an absolute path."""
+    kept = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    end = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(path.contains("/."), F.concat(F.array_join(kept, "/"), end)).otherwise(path)
+
+
+def resolve(target: F.Column, url: F.Column) -> F.Column:
+    """The full address that ``target`` means on the page ``url``; null if it has none."""
+    site = F.regexp_extract(url, r"^([^:/?#]+://[^/?#]*)", 1)
+    path = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    own, rest = F.regexp_extract(target, r"^([^?#]*)", 1), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    full = F.when(own == "", path).when(own.startswith("/"), _without_dots(own)).otherwise(_without_dots(F.concat(folder, own)))
+    return (
+        F.when(target == "", None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(site == "", None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, r"^([^/]+)", 1), target))
+        .when(target.startswith("#"), F.concat(F.regexp_replace(url, r"#.*$", ""), target))
+        .otherwise(F.concat(site, full, rest))
+    )
+
+
 def declared_aliases(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Ties that pages declare or their addresses imply: (a, b), both URLs.
 
     These are canonical links, redirects by a refresh tag, and the address
-    without fragment and tracking parameters under https.
+    without fragment and tracking parameters under https.  Relative targets
+    are resolved against the page's own address.
     """
     html, url = F.col(html_column), F.col(url_column)
     link = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["']?\d*\s*;\s*url=([^"'\s>]+)""", 1)
     plain = F.regexp_replace(F.regexp_replace(url, r"#.*$", ""), r"(?<=[?&])utm_[a-z]+=[^&]*&?", "")
     plain = F.regexp_replace(F.regexp_replace(plain, r"[?&]$", ""), r"^http://", "https://")
-    ties = pages.select(url.alias("a"), F.explode(F.array(link, refresh, plain)).alias("b"))
+    ties = pages.select(url.alias("a"), F.explode(F.array(resolve(link, url), resolve(refresh, url), plain)).alias("b"))
     return ties.where(F.col("b").contains("://") & (F.col("a") != F.col("b")))
 
 

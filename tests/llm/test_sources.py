@@ -70,6 +70,27 @@ def test_rules_aliases_and_odd_urls(spark):
     assert sorted((r.path, r.verdict) for r in found if r.page_id == 9) == [("", "allow"), ("/", "block")]
 
 
+def test_relative_aliases_are_resolved(spark):
+    # Made-up pages.
+    link, away = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        ("https://example.com/x/y?q#f", away.format("/de/1"), "https://example.com/de/1"),
+        ("http://a.org", link.format("//b.org/x"), "http://b.org/x"),
+        ("https://a.org/x/y/z?q", link.format("../w?v=1"), "https://a.org/x/w?v=1"),
+        ("https://a.org/x/y", away.format("w/./v/.."), "https://a.org/x/w/"),
+        ("https://a.org", away.format("../../w"), "https://a.org/w"),
+        ("https://a.org/x?q", away.format("?p=https://b.org/"), "https://a.org/x?p=https://b.org/"),
+        ("nothing", away.format("/de/1"), None),
+        ("https://a.org/m", away.format("mailto:x"), None),
+    ]
+    docs = spark.createDataFrame([(k, url, html) for k, (url, html, _) in enumerate(pages)], "page_id long, url string, html string")
+    ties = {(r.a, r.b) for r in declared_aliases(docs).collect()}
+    assert {(url, to) for url, _, to in pages if to} <= ties
+    assert {a for a, _ in ties}.isdisjoint(url for url, _, to in pages if not to)
+    rules = spark.createDataFrame(list(RULES), "verdict string, host string, path string")
+    assert [(r.verdict, r.by_alias) for r in judge_urls(docs, declared_aliases(docs), rules).where("page_id = 0").collect()] == [("block", True)]
+
+
 def test_pipeline_decides_by_row(spark, tmp_path):
     # Made-up texts: the bad ones shout.
     dice = random.Random(1)
