@@ -3,8 +3,9 @@
 A word starts as one symbol per byte, and the pair that the vocabulary ranks
 lowest is merged, the leftmost first, until no pair of neighbours can be.  A
 segment tree over the pairs keeps the next merge at its root: a merge changes
-three leaves, so a word of n bytes takes n log n steps, and a text without any
-white space is no special case.
+three leaves and the nodes above them, so a word of n bytes takes n log n steps,
+and a text without any white space is no special case.  The trees of short words
+are arrays, which are worked on side by side.
 
 For vocabularies that drop white space and mark the ends of words, in the JSON
 format of the tokenizers library.  Stretches of text between white space are
@@ -30,28 +31,51 @@ from tokenizers import Tokenizer
 
 from loadsmith.session import read_table
 
-#: Stretches and words whose tokens a task remembers, and the longest ones that it does.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
-#: Texts leave a task in batches of about this many tokens; a longer text is a batch of its own.
-BATCH_TOKENS = 1 << 20
+#: Characters of the words and stretches of text whose tokens a task remembers.
+REMEMBERED = 1 << 23
+#: Texts are encoded in runs of about this many characters; a longer text is a run of its own.
+RUN = 1 << 20
+#: Texts are decoded in runs of about this many tokens.
+RUN_TOKENS = 1 << 20
+#: Words of up to this many symbols are merged side by side.
+SHORT = 32
 #: Larger than any rank and place in a segment tree: the pair can't be merged.
 _NEVER = 1 << 62
 _PLACE = (1 << 32) - 1
+_SYMBOLS = 1 << 31
 
 
-def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
-    """Merge the leftmost pair of the lowest rank, again and again, until no pair has a rank.
+class Merges:
+    """The pairs of symbols that can be merged, by rank."""
 
-    ``ranks`` gives the rank of each pair that can be merged, and ``merged``
-    the symbol that a rank's pair becomes.
-    """
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]):
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.merged = np.array([*merged, -1])
+        keys = np.array([a * _SYMBOLS + b for a, b in self.ranks] or [-1])
+        self._order = np.argsort(keys)
+        self._keys = keys[self._order]
+        self._rank = np.array([*self.ranks.values()] or [-1])[self._order]
+
+    def leaf(self, left: int, a: int, b: int) -> int:
+        """What a segment tree holds for the pair (a, b) whose first symbol is at ``left``."""
+        rank = self.ranks.get((a, b))
+        return _NEVER if rank is None else rank << 32 | left
+
+    def leaves(self, left: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`leaf` for many pairs; there is none where a symbol is negative."""
+        wanted = np.where((a < 0) | (b < 0), -2, a * _SYMBOLS + b)
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return np.where(self._keys[at] == wanted, self._rank[at] << 32 | left, _NEVER)
+
+
+def merge_pairs(symbols: list[int], merges: Merges) -> list[int]:
+    """Merge the leftmost pair of the lowest rank, again and again, until no pair has a rank."""
     pairs = len(symbols) - 1
     if pairs < 1:
         return symbols
     symbols = list(symbols)
-    key = lambda left, right: (ranks[pair] << 32) | left if (pair := (symbols[left], symbols[right])) in ranks else _NEVER
     # Leaf ``pairs + k`` is the pair that starts at symbol k; every other node is the least of its two.
-    tree = [_NEVER] * pairs + [key(k, k + 1) for k in range(pairs)]
+    tree = [_NEVER] * pairs + [merges.leaf(k, symbols[k], symbols[k + 1]) for k in range(pairs)]
     for node in range(pairs - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
@@ -69,20 +93,58 @@ def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: l
     while (least := tree[1]) != _NEVER:
         left = least & _PLACE
         gone = after[left]
-        symbols[left], symbols[gone] = merged[least >> 32], -1
+        symbols[left], symbols[gone] = int(merges.merged[least >> 32]), -1
         right = after[left] = after[gone]
         if gone < pairs:
             update(gone, _NEVER)
         if right <= pairs:
             before[right] = left
-            update(left, key(left, right))
+            update(left, merges.leaf(left, symbols[left], symbols[right]))
         else:
             update(left, _NEVER)
         if before[left] >= 0:
-            update(before[left], key(before[left], left))
+            update(before[left], merges.leaf(before[left], symbols[before[left]], symbols[left]))
     return [s for s in symbols if s >= 0]
 
 
+def merge_side_by_side(words: list[list[int]], merges: Merges) -> list[np.ndarray]:
+    """:func:`merge_pairs` for many short words at once: one merge in each of them per step."""
+    sizes = np.array([len(w) for w in words])
+    pairs = 1 << max(int(sizes.max()) - 2, 0).bit_length()  # leaves of every tree
+    symbols = np.full((len(words), pairs + 2), -1)
+    symbols[np.arange(pairs + 2) < sizes[:, None]] = np.concatenate(words)
+    places = np.arange(pairs)
+    tree = np.full((len(words), 2 * pairs), _NEVER)
+    tree[:, pairs:] = merges.leaves(places, symbols[:, :pairs], symbols[:, 1 : pairs + 1])
+    for first in (1 << level for level in reversed(range(pairs.bit_length() - 1))):
+        tree[:, first : 2 * first] = np.minimum(tree[:, 2 * first : 4 * first : 2], tree[:, 2 * first + 1 : 4 * first : 2])
+    # The last column stands for what is beyond either end of a word.
+    beyond = pairs + 1
+    after = np.minimum(np.arange(1, pairs + 3), beyond) * np.ones((len(words), 1), dtype=int)
+    before = np.where(np.arange(pairs + 2) > 0, np.arange(-1, pairs + 1), beyond) * np.ones((len(words), 1), dtype=int)
+    open_ = np.flatnonzero(tree[:, 1] != _NEVER)
+    while len(open_):
+        least = tree[open_, 1]
+        left = least & _PLACE
+        gone = after[open_, left]
+        right, last = after[open_, gone], before[open_, left]
+        symbols[open_, left], symbols[open_, gone] = merges.merged[least >> 32], -1
+        after[open_, left], before[open_, right] = right, left
+        here = symbols[open_, left]
+        # A leaf that doesn't exist is left as it is by writing the merged pair's leaf twice.
+        follows, leads = merges.leaves(left, here, symbols[open_, right]), merges.leaves(last, symbols[open_, last], here)
+        node = np.stack((np.where(gone < pairs, gone, left), np.where(last < pairs, last, left), left), axis=1) + pairs
+        value = np.stack((np.where(gone < pairs, _NEVER, follows), np.where(last < pairs, leads, follows), follows), axis=1)
+        rows = open_[:, None]
+        tree[rows, node] = value
+        for _ in range(pairs.bit_length() - 1):
+            node >>= 1
+            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        open_ = open_[tree[open_, 1] != _NEVER]
+    kept = symbols >= 0
+    return np.split(symbols[kept], np.cumsum(kept.sum(axis=1))[:-1])
+
+
 class Encoder:
     """A vocabulary file's rules: how text is split into words, which pairs merge, and its special tokens."""
 
@@ -92,50 +154,57 @@ class Encoder:
         tokenizer, model = Tokenizer.from_file(path), spec["model"]
         self.normalise, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.end = model["end_of_word_suffix"]
-        if not self.end or [word for word, _ in self.split(self.normalise(" a \n b "))] != ["a", "b"]:
-            raise ValueError(f"{path} doesn't mark the ends of words or doesn't drop white space")
+        if not self.end or [word for word, _ in self.split(self.normalise(" A \n b "))] != ["a", "b"]:
+            raise ValueError(f"{path} doesn't mark the ends of words, keeps capitals or doesn't drop white space")
         self.vocabulary: dict[str, int] = model["vocab"]
         pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
-        self.ranks = {(self.vocabulary[a], self.vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.merged = [self.vocabulary[a + b] for a, b in pairs]
+        self.merges = Merges([(self.vocabulary[a], self.vocabulary[b]) for a, b in pairs], [self.vocabulary[a + b] for a, b in pairs])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        names = sorted(self.special, key=len, reverse=True)
-        self.specials = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
+        self.specials = re.compile("|".join(f"({re.escape(name)})" for name in sorted(self.special, key=len, reverse=True)) or r"(?!)")
         known = self.vocabulary | self.special
-        self.texts = pa.array([name for name, _ in sorted(known.items(), key=lambda item: item[1])], pa.large_string())
-        self.words: dict[str, list[int]] = {}
-        self.stretches: dict[str, list[int]] = {}
-
-    def word(self, word: str) -> list[int]:
-        """Tokens of one word, as the vocabulary's splitter gives it (one character for each byte)."""
-        if (tokens := self.words.get(word)) is None:
-            symbols = [self.vocabulary[c] for c in word[:-1]] + [self.vocabulary[word[-1] + self.end]]
-            tokens = self._keep(self.words, word, merge_pairs(symbols, self.ranks, self.merged))
-        return tokens
-
-    def stretch(self, text: str) -> list[int]:
-        """Tokens of text without white space.  A special token's name in it is that token."""
-        tokens: list[int] = []
-        for part in self.specials.split(text) if self.specials else (text,):
-            if part in self.special:
-                tokens.append(self.special[part])
-            elif part:
-                for word, _ in self.split(self.normalise(part)):
-                    tokens += self.word(word)
-        return self._keep(self.stretches, text, tokens)
-
-    def _keep(self, known: dict[str, list[int]], text: str, tokens: list[int]) -> list[int]:
-        if len(text) <= REMEMBERED_LENGTH:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[text] = tokens
-        return tokens
-
-    def encode(self, text: str) -> np.ndarray:
-        known, tokens = self.stretches, []
-        for part in re.findall(r"[^ \t-\r]+", text):
-            tokens += known[part] if part in known else self.stretch(part)
-        return np.array(tokens, dtype=np.int32)
+        self.texts = pa.array([name for name, _ in sorted(known.items(), key=lambda item: item[1])], pa.string())
+        self.words: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes] = {}
+        self.remembered = 0
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encode words, which have one character for each of their bytes."""
+        by_size: dict[int, list[str]] = {}
+        for word in words:
+            by_size.setdefault(min(len(word) - 1, SHORT).bit_length(), []).append(word)
+        symbols = lambda word: [self.vocabulary[c] for c in word[:-1]] + [self.vocabulary[word[-1] + self.end]]
+        for group in by_size.values():
+            if len(group[0]) > SHORT:
+                tokens = [np.array(merge_pairs(symbols(word), self.merges)) for word in group]
+            else:
+                tokens = merge_side_by_side([symbols(word) for word in group], self.merges)
+            self.words |= {word: ids.astype("<i4").tobytes() for word, ids in zip(group, tokens)}
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Encode stretches of text without white space.  A special token's name in one is that token."""
+        parts = [(k, part) for k, text in enumerate(stretches) for part in self.specials.split(text) if part]
+        plain = [part for _, part in parts if part not in self.special]
+        normal = [part.lower() if part.isascii() else self.normalise(part) for part in plain]
+        starts = np.cumsum([0, *(len(part) + 1 for part in normal)])
+        words = self.split(" ".join(normal))
+        self._learn_words({word for word, _ in words}.difference(self.words))
+        of = np.searchsorted(starts, [start for _, (start, _) in words], "right") - 1
+        ends = np.searchsorted(of, np.arange(len(plain)), "right").tolist()
+        tokens = [b"".join([self.words[word] for word, _ in words[a:b]]) for a, b in zip([0, *ends], ends)]
+        found, next_ = [b""] * len(stretches), iter(tokens)
+        for k, part in parts:
+            found[k] += np.int32(self.special[part]).tobytes() if part in self.special else next(next_)
+        self.stretches |= zip(stretches, found)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokens of each text, 32 bits each."""
+        if self.remembered > REMEMBERED:
+            self.words, self.stretches, self.remembered = {}, {}, 0
+        parts = [re.findall(r"[^ \t-\r]+", text) for text in texts]
+        if unknown := list(set().union(*parts).difference(self.stretches)):
+            self._learn(unknown)
+            self.remembered += sum(map(len, unknown))
+        return [b"".join(map(self.stretches.__getitem__, p)) for p in parts]
 
 
 @lru_cache(maxsize=1)
@@ -160,22 +229,16 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-
-        def out(first: int, tokens: list[np.ndarray]) -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
-            return pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(tokens)), ids], ["doc_id", "ids"])
-
         for batch in batches:
-            first, held, size = 0, [], 0
-            for text in batch.column(1):
-                held.append(encoder.encode(text.as_py() or ""))
-                size += len(held[-1])
-                if size >= BATCH_TOKENS:
-                    yield out(first, held)
-                    first, held, size = first + len(held), [], 0
-            if held:
-                yield out(first, held)
+            ends = np.cumsum(pc.utf8_length(batch.column(1)).fill_null(0).to_numpy())
+            first = 0
+            while first < batch.num_rows:
+                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + RUN, "right")))
+                tokens = encoder.encode([text or "" for text in batch.column(1).slice(first, last - first).to_pylist()])
+                offsets = np.cumsum([0, *(len(t) // 4 for t in tokens)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(tokens), dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), ids], ["doc_id", "ids"])
+                first = last
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -196,10 +259,10 @@ def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
             ends = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
             tokens, first = ids.flatten(), 0
             while first < len(ids):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + BATCH_TOKENS, "right")) - 1)
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + RUN_TOKENS, "right")) - 1)
                 named = names.take(tokens.slice(ends[first], ends[last] - ends[first]))
-                texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends[first : last + 1] - ends[first]), named), " ")
-                yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns), texts.cast(pa.string())], ["doc_id", "ids", "decoded"])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array((ends[first : last + 1] - ends[first]).astype(np.int32)), named), " ")
+                yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns), texts], ["doc_id", "ids", "decoded"])
                 first = last
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
