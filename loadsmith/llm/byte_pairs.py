@@ -152,7 +152,8 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         tokenizer, model = Tokenizer.from_file(path), spec["model"]
-        self.normalise, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.end = model["end_of_word_suffix"]
         if not self.end or [word for word, _ in self.split(self.normalise(" A \n b "))] != ["a", "b"]:
             raise ValueError(f"{path} doesn't mark the ends of words, keeps capitals or doesn't drop white space")

@@ -13,15 +13,19 @@ on the order of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsmith.llm.storage import written
+from loadsmith.llm.word_hashes import ALPHANUMERIC, text_runs
 from loadsmith.session import new_scratch, read_table
 
-#: Terms are runs of letters A-Z and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Documents of a language that a term has to occur in.
 MIN_DOCS = 10
 #: Terms listed for each source.
@@ -30,7 +34,10 @@ TOP = 10
 UNIT, PRIOR = 1_000_000_000, 2
 #: The largest vocabulary that CountVectorizer can be asked for: no term is left out.
 ALL_TERMS = 2**31 - 1
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: What each byte of a text becomes: terms are runs of letters A-Z, in lower case, and of characters beyond ASCII.
+_LETTERS = np.full(256, ord(" "), dtype=np.uint8)
+_LETTERS[0x80:] = np.arange(0x80, 0x100)
+_LETTERS[ord("a") : ord("z") + 1] = _LETTERS[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -47,10 +54,24 @@ def _gap(p: Column, q: Column) -> Column:
     return _div((p - q) * (p - q), p + q)
 
 
+def _tagged_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each text, each followed by a space and the text's language."""
+    for batch in batches:
+        for a, b, data, offsets in text_runs(batch.column(0)):
+            ends = pa.py_buffer((offsets - offsets[0]).astype(np.int32))
+            letters = pa.StringArray.from_buffers(b - a, ends, pa.py_buffer(_LETTERS[data]))
+            split = pc.ascii_split_whitespace(letters)
+            of, words = pc.list_parent_indices(split), split.flatten()
+            some = pc.not_equal(words, "")
+            of, words = of.filter(some), words.filter(some)
+            tagged = pc.binary_join_element_wise(words, batch.column(1).slice(a, b - a).take(of), " ")
+            first = np.searchsorted(of.to_numpy(), np.arange(b - a + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(2).slice(a, b - a), pa.ListArray.from_arrays(pa.array(first), tagged)], ["source", "terms"])
+
+
 def _term_counts(rows: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept term by source (source, term_no, n), and the terms (term_no, lang, term)."""
-    tagged = F.transform(F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(TERM), F.lit(0)), lambda t: F.concat(t, F.lit(" "), "lang"))
-    terms = rows.select("source", tagged.alias("terms"))
+    terms = rows.select("text", "lang", "source").mapInArrow(_tagged_terms, "source string, terms array<string>")
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=ALL_TERMS).fit(terms)
     path = new_scratch(rows.sparkSession, "term-vocabulary")
     model.save(path)
