@@ -80,7 +80,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, list[np.ndarray
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b, data, offsets in text_runs(batch.column(1)):
+        for a, b, data, offsets in text_runs(batch.column(2)):
             shingles, sets = _sets(data, offsets)
             values = sketch(shingles)
             bands = np.zeros((b - a, BINS // BAND), dtype=np.uint64)
@@ -91,12 +91,13 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[a:b],
+                    batch.column(1)[a:b],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                     pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary()),
                 ],
-                ["id", "n_shingles", "same", "bands", "bytes"],
+                ["id", "node", "n_shingles", "same", "bands", "bytes"],
             )
 
 
@@ -187,20 +188,20 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Words stand between white space, and A-Z count as a-z.  A text of fewer
     than five words is one shingle; a null or empty text has none and is
     linked with nothing.  Equal sets are compared once, however many texts
-    share them.  Rows that repeat an id count as one document.  A row without
-    an id can be linked, but is kept only in a group without any id, where all
+    share them.  Of rows that share an id, each is in the group of its own
+    text.  A row without an id can be linked, but is kept only in a group without any id, where all
     stay and ``component_id`` is null.  Extra columns are ignored, and an empty
     table gives an empty result.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     own = F.coalesce(F.col(id_column).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(_NO_ID)))
-    rows = docs.select(own.alias("id"), text.alias("text"))
-    sketched = written(rows.mapInArrow(_sketch_texts, "id long, n_shingles long, same binary, bands array<long>, bytes binary"), "sketches")
+    # Links are between texts, not ids: rows may share an id and differ in text.
+    rows = docs.select(own.alias("id"), F.xxhash64(own, text).alias("node"), text.alias("text"))
+    sketched = written(rows.mapInArrow(_sketch_texts, "id long, node long, n_shingles long, same binary, bands array<long>, bytes binary"), "sketches")
 
-    distinct = sketched.where("n_shingles > 0").groupBy("same").agg(F.min(F.struct("id", "n_shingles")).alias("first"))
-    node = F.col("first.id").alias("node")
-    nodes = distinct.select("same", node).join(sketched.withColumnRenamed("id", "node"), ["same", "node"]).dropDuplicates(["node"])
-    nodes = written(nodes.select("node", "same", "bands", "bytes"), "distinct-sets")
+    distinct = sketched.where("n_shingles > 0").groupBy("same").agg(F.min(F.struct("id", "node")).alias("first"))
+    nodes = distinct.select("same", F.col("first.node").alias("node")).join(sketched, ["same", "node"]).dropDuplicates(["node"])
+    nodes = written(nodes.select("node", "id", "same", "bands", "bytes"), "distinct-sets")
 
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -214,8 +215,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     best = met.groupBy("node").agg(F.max(F.struct("times", "hub")).alias("best"))
     pairs = best.select(F.col("node").alias("a"), F.col("best.hub.node").alias("b"))
 
-    wanted = written(degree.select(F.col("node").alias("id")), "candidate-ids")
-    sets = written(rows.join(small_side(wanted, BROADCAST_IDS), "id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>, short binary"), "shingle-sets")
+    wanted = written(degree.select("node"), "candidate-ids")
+    sets = written(rows.select("node", "text").join(small_side(wanted, BROADCAST_IDS), "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles array<long>, short binary"), "shingle-sets")
     links = written(_linked(pairs, sets, similarity), "links")
     groups = connected_components(links)
 
@@ -223,13 +224,13 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sizes = grouped.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.count("*").alias("groups"), F.max(F.struct("n", "grp")).alias("largest")).where("groups > 1")
     left = grouped.join(split, "bucket").withColumn("seeks", F.col("grp") != F.col("largest.grp"))
-    # Block (i, j) holds the i-th part of the seekers and the j-th part of all members.
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("node"), parts).cast("int")
-    every = F.sequence(F.lit(0), parts - 1)
-    as_mate = F.transform(every, lambda i: F.struct((i * parts + part).alias("block"), (F.col("seeks") & (i == part)).alias("seeking"), F.lit(True).alias("mate")))
-    others = F.filter(every, lambda j: F.col("seeks") & (j != part))
-    as_seeker = F.transform(others, lambda j: F.struct((part * parts + j).alias("block"), F.lit(True).alias("seeking"), F.lit(False).alias("mate")))
+    # Block (i, j) holds the i-th part of the seekers and the j-th part of all members: only many seekers need copies of the members.
+    key, mates = F.xxhash64("node"), F.ceil(F.col("size") / BLOCK).cast("int")
+    seekers = F.ceil((F.col("size") - F.col("largest.n")) / BLOCK).cast("int")
+    row, column = F.pmod(key, seekers).cast("int"), F.pmod(key, mates).cast("int")
+    as_mate = F.transform(F.sequence(F.lit(0), seekers - 1), lambda i: F.struct((i * mates + column).alias("block"), (F.col("seeks") & (i == row)).alias("seeking"), F.lit(True).alias("mate")))
+    others = F.filter(F.sequence(F.lit(0), mates - 1), lambda j: F.col("seeks") & (j != column))
+    as_seeker = F.transform(others, lambda j: F.struct((row * mates + j).alias("block"), F.lit(True).alias("seeking"), F.lit(False).alias("mate")))
     dealt = left.select("bucket", "node", "grp", F.inline(F.concat(as_mate, as_seeker))).withColumnRenamed("seeking", "seeks")
     described = sets.select("node", "short").join(nodes.select("node", "bytes", "bands"), "node")
     dealt = dealt.join(described, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block")
@@ -238,7 +239,9 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     more = written(_linked(written(rest, "candidate-pairs"), sets, similarity), "links")
     groups = connected_components(links.union(more))
 
-    labels = nodes.select("node", "same").join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
+    placed = nodes.select("node", "id", "same").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("smallest"))
+    labels = placed.join(smallest, "component").select("same", F.col("smallest").alias("component"))
     label = F.coalesce("component", "id")
     return sketched.select("id", "n_shingles", "same").join(labels, "same", "left").select(
         F.when(F.col("id") < _NO_ID, F.col("id")).alias("doc_id"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,26 +25,38 @@ from loadsmith.session import read_table
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the splitter would search for too long.  It is one piece but for its last character before a word.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 #: Who gets a token that crosses a boundary: the part with its first character,
 #: the part with its middle, or each part by its share of the token's characters.
 RULES = ("first", "middle", "share")
 
 
 @lru_cache(maxsize=1)
-def _encoder(name: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoder(name: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
     with open(SparkFiles.get(name), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    splitting, whole = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT, r"[\s\S]+"))
+    return splitting, whole, sizes
 
 
-def token_bounds(text: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
+def encode(text: str, splitting: tiktoken.Encoding, whole: tiktoken.Encoding) -> np.ndarray:
+    """Tokens of a text; long white space is encoded apart, as the one piece that it is."""
+    parts, done = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        parts += [splitting.encode_to_numpy(text[done : space.start()], disallowed_special=()), whole.encode_to_numpy(text[space.start() : end], disallowed_special=())]
+        done = end
+    return np.concatenate([*parts, splitting.encode_to_numpy(text[done:], disallowed_special=())])
+
+
+def token_bounds(text: str, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Character positions between tokens, from 0 to the length of the text.
 
     A boundary inside a character is given as a fraction of it.
     """
-    tokens = encoding.encode_to_numpy(text, disallowed_special=())
     ends = np.concatenate(([0], np.cumsum(sizes[tokens])))
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     if len(data) == len(text):
@@ -83,7 +96,7 @@ def tokens_by_part(records: DataFrame, vocabulary: str, rule: str = "first", id_
     name = os.path.basename(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoder(name)
+        splitting, whole, sizes = _encoder(name)
         for batch in batches:
             held, rows = [], []
             for row, (text, parts) in enumerate(zip(batch.column(1), batch.column(2))):
@@ -91,7 +104,7 @@ def tokens_by_part(records: DataFrame, vocabulary: str, rule: str = "first", id_
                 if parts:
                     text = text.as_py() or ""
                     start, end = (np.clip([p[k] or 0 for p in parts], 0, len(text)) for k in ("start", "end"))
-                    tokens, crossing = attribute(token_bounds(text, encoding, sizes), start, end, rule)
+                    tokens, crossing = attribute(token_bounds(text, encode(text, splitting, whole), sizes), start, end, rule)
                     held.append(([p["part"] for p in parts], np.maximum(end - start, 0), tokens, crossing))
                     rows += [row] * len(parts)
             if rows:

@@ -8,6 +8,7 @@ import string
 
 import pytest
 
+from loadsmith.llm import near_copies as near_copies_module
 from loadsmith.llm.exact_copies import exact_copies
 from loadsmith.llm.near_copies import near_copies
 
@@ -64,7 +65,9 @@ def test_empty_table(spark):
     assert near_copies(_documents(spark, [])).count() == 0
 
 
-def test_near_copies_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("block", [near_copies_module.BLOCK, 3])
+def test_near_copies_match_all_pairs(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(near_copies_module, "BLOCK", block)
     sets = {}
     for i, t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(_LOWER))
@@ -92,3 +95,10 @@ def test_near_copies_without_ids(spark):
     found = near_copies(_documents(spark, [(None, text), (7, text + " z"), (9, text), (None, "alone")])).collect()
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.component_id) == [(0, 7, False), (7, 7, True), (9, 7, False)]
     assert [r.kept for r in found if r.component_id is None] == [True]
+
+
+def test_near_copies_that_share_an_id(spark):
+    one, other = " ".join(string.ascii_lowercase), " ".join(string.digits * 3)
+    rows = [(7, one), (7, other), (9, other), (9, one), (8, other + " z"), (3, one + " z"), (5, "alone")]
+    found = near_copies(_documents(spark, rows).repartition(3)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 5), (7, 3), (7, 7), (8, 7), (9, 3), (9, 7)]
