@@ -24,12 +24,13 @@ Committing moves no data: the staged files *are* the committed files.
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
@@ -54,6 +55,8 @@ COMMIT_LOG_SCHEMA = (
 
 #: Most run ids that a reader lists in a filter.
 LISTED_RUNS = 1_000
+#: Column that notes the start of each task; it isn't written.
+_BEGUN = "_begun"
 #: Writes into one table take turns within a driver: they share its work folder.
 _TURNS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -62,13 +65,23 @@ class LoadRefused(RuntimeError):
     """A commit was refused because counts did not reconcile."""
 
 
+@dataclass
+class TaskReport:
+    """What one task of a load wrote: its number, rows found in its files, and seconds from its first row to its last file."""
+
+    task: int
+    rows_loaded: int
+    seconds: float
+
+
 @dataclass
 class LoadReport:
-    """Rows sent by the source, rows loaded into the target and seconds spent."""
+    """Rows sent by the source, rows loaded into the target and the seconds of all its tasks together."""
 
     rows_sent: int
     rows_loaded: int
     seconds: float
+    tasks: list[TaskReport] = field(default_factory=list)
 
     def as_row(self) -> tuple[int, int, float]:
         return (self.rows_sent, self.rows_loaded, self.seconds)
@@ -140,6 +153,28 @@ def staged_rows(wh: Warehouse, table: str, run_id: str) -> DataFrame:
     return wh.spark.table(table).where(F.col(RUN_COL) == F.lit(run_id))
 
 
+def _counted(df: DataFrame, obs: Observation) -> DataFrame:
+    """Count the rows that pass, and note when each task sees its first one."""
+    # The ids count from 0 within each task's share of 2^33.
+    first = F.monotonically_increasing_id() % (1 << 33) == 0
+    begun = F.struct(F.spark_partition_id().alias("task"), F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long").alias("ms"))
+    noted = df.withColumn(_BEGUN, F.when(first, begun))
+    return noted.observe(obs, F.count(F.lit(1)).alias("rows"), F.to_json(F.collect_list(_BEGUN)).alias("begun"))
+
+
+def _report(staged: DataFrame, obs: Observation) -> LoadReport:
+    """Compare what was sent with the files of ``staged`` rows, task by task."""
+    metrics = obs.get
+    begun = {b["task"]: b["ms"] for b in json.loads(metrics.get("begun") or "[]")}
+    # Spark numbers a task's files after the task.
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("task")
+    ended = F.max(F.unix_millis("_metadata.file_modification_time"))
+    files = staged.groupBy(task).agg(F.count(F.lit(1)).alias("rows"), ended.alias("ms")).collect()
+    tasks = [TaskReport(f["task"], f["rows"], max(f["ms"] - begun.get(f["task"], f["ms"]), 1) / 1000) for f in files]
+    tasks.sort(key=lambda t: t.task)
+    return LoadReport(int(metrics.get("rows", 0)), sum(t.rows_loaded for t in tasks), sum(t.seconds for t in tasks), tasks)
+
+
 def stage_load(
     wh: Warehouse,
     df: DataFrame,
@@ -155,14 +190,10 @@ def stage_load(
     load_id = load_id or f"load-{uuid.uuid4().hex}"
     run_id = uuid.uuid4().hex
     obs = Observation(f"sent_{run_id}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     pending = PendingLoad(table, load_id, run_id, LoadReport(0, 0, 0.0), declared_rows, records)
-    started = time.perf_counter()
     try:
-        _append(wh, _with_layout(wh, counted, table, load_id, run_id), table)
-        seconds = time.perf_counter() - started
-        rows_sent = int(obs.get.get("rows", 0))
-        pending.report = LoadReport(rows_sent, staged_rows(wh, table, run_id).count(), seconds)
+        _append(wh, _with_layout(wh, _counted(df, obs), table, load_id, run_id), table)
+        pending.report = _report(staged_rows(wh, table, run_id), obs)
     except Exception:
         discard(wh, pending)
         raise
@@ -176,12 +207,14 @@ def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col:
     (``<load id>:<tag>``), so each can be committed or refused on its own.
     A load staged several times names its runs in ``run_col``.  Returns a
     handle per run that staged at least one row, by load id or name of the run,
-    with the staged row count read back from the written partitions.
+    with the staged row count read back from the written partitions.  Raises
+    if these don't add up to the rows sent.
     """
     tag = uuid.uuid4().hex
     run = F.concat(F.col(run_col or load_col), F.lit(":" + tag))
+    obs = Observation(f"sent_{tag}")
     started = time.perf_counter()
-    _append(wh, _with_layout(wh, df, table, F.col(load_col), run), table)
+    _append(wh, _with_layout(wh, df.observe(obs, F.count(F.lit(1)).alias("rows")), table, F.col(load_col), run), table)
     seconds = time.perf_counter() - started
     counts = (
         wh.spark.table(table)
@@ -190,6 +223,9 @@ def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col:
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
+    sent, staged = int(obs.get.get("rows", 0)), sum(r["n"] for r in counts)
+    if sent != staged:
+        raise LoadRefused(f"loads into {table}: {sent} rows sent, {staged} staged")
     return {
         r[RUN_COL].removesuffix(":" + tag): PendingLoad(table, r[LOAD_COL], r[RUN_COL], LoadReport(r["n"], r["n"], seconds))
         for r in counts

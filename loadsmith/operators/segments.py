@@ -187,6 +187,20 @@ def salted_split(df: DataFrame, key: list[str], n_segments: int, n_tasks: int) -
     )
 
 
+def one_task_per_slice(split: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Deal a :func:`salted_split` out so that task ``i`` holds exactly the i-th slice.
+
+    Returns the rows and the (seg_id, slice) of every task.
+    """
+    slices = split.groupBy("seg_id").agg(F.max("slices")).collect()  # one row per segment
+    tasks = [(seg, k) for seg, n in sorted(tuple(r) for r in slices) for k in range(n)]
+    first = {seg: i for i, (seg, k) in reversed(list(enumerate(tasks))) if k == 0}
+    if not tasks:
+        return split, tasks
+    number = F.create_map(*(F.lit(x) for pair in first.items() for x in pair))[F.col("seg_id")] + F.col("slice")
+    return split.repartitionById(len(tasks), number.cast("int")), tasks
+
+
 def split_report(spark: SparkSession, split: DataFrame, n_segments: int) -> DataFrame:
     """Rows, slices and largest slice per segment 0..n-1 of a salted split."""
     per_slice = split.groupBy("seg_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.first("slices").alias("k"))
@@ -259,8 +273,8 @@ def write_segment_files(df: DataFrame, key: list[str], n_segments: int, path: st
     """Write one COPY text file per non-empty segment under ``seg_id=<i>/``.
 
     The rows are routed so that task ``i`` holds segment ``i``, hence one
-    file per segment folder; the file name also carries the segment's task
-    index.  Lines are UTF-8 and end in LF.
+    file per segment, whose name starts with ``part-`` and the segment id in
+    five digits or more.  Lines are UTF-8 and end in LF.
     """
     lines = df.select(encode_line(df, columns).alias("value"), *key)
     routed = repartition_by_segment(lines, key, n_segments).select("value", "seg_id")
@@ -268,10 +282,7 @@ def write_segment_files(df: DataFrame, key: list[str], n_segments: int, path: st
 
 
 def segment_file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Per written segment file: the segment id from its folder name, lines and bytes."""
-    files = spark.read.option("lineSep", "\n").text(path).select(
-        "seg_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
-    )
-    return files.groupBy("seg_id", "file").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("size").alias("wire_bytes")
-    ).select(F.col("seg_id").cast("int").alias("seg_id"), "rows", F.col("wire_bytes").cast("bigint").alias("wire_bytes"))
+    """Per written segment file: the segment id from its name, lines and bytes."""
+    files = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("size"))
+    segment = F.regexp_extract("file", r"^part-(\d+)", 1).cast("int").alias("seg_id")
+    return files.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").cast("bigint").alias("wire_bytes")).select(segment, "rows", "wire_bytes")

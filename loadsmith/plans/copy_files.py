@@ -6,7 +6,7 @@ import logging
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +51,17 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
-
+# Runs of imported lines: a file may be read while it still grows.
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("last_line", T.LongType()),
+    ]
+)
+# Lines of a file that share a block of the ledger, so that a huge file is looked up in parts.
+LEDGER_BLOCK = 1 << 20
 
 
 # Round trips return their source unchanged (DuckDB SQL).
@@ -141,12 +150,32 @@ def parse_dump(copy_lines: DataFrame):
     return parse_copy_lines(dump_lines(copy_lines), "line", DUMP_LAYOUT, keep=["file_name", "line_no"])
 
 
+def line_runs(lines: DataFrame) -> DataFrame:
+    """Runs of line numbers without gaps, within blocks of each file: the rows of the ledger."""
+    numbers = lines.select("file_name", _block().alias("block"), "line_no").distinct()
+    place = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("line_no"))
+    runs = numbers.withColumn("run", F.col("line_no") - place).groupBy("file_name", "block", "run")
+    return runs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
+
+
+def _block():
+    return F.floor(F.col("line_no") / LEDGER_BLOCK)
+
+
+def unseen_lines(copy_lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines that no run of the ledger covers."""
+    runs = ledger.withColumnRenamed("file_name", "_file")
+    known = (F.col("_file") == F.col("file_name")) & (F.col("block") == _block()) & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
+    return copy_lines.join(runs, known, "left_anti")
+
+
 def import_dump_lines(spark: SparkSession, wh, copy_lines: DataFrame, dump_spec: TargetSpec):
-    """Load good dump lines into the dump target once per file; quarantine bad lines.
+    """Load good dump lines into the dump target once each; quarantine bad lines.
 
-    A ledger table remembers which files were loaded; the target rows, the
-    quarantined lines and the ledger entries of one import commit together,
-    so a rerun over the same files finds them in the ledger and adds nothing.
+    A ledger table remembers which lines of which files were imported.  The
+    target rows, the quarantined lines and the ledger entries of one import
+    commit together, so a rerun over the same lines adds nothing, and lines
+    that a file has gained since are loaded.
     Returns the qualified (target, quarantine, ledger) names.
     """
     target_schema = T.StructType(
@@ -154,9 +183,8 @@ def import_dump_lines(spark: SparkSession, wh, copy_lines: DataFrame, dump_spec:
     )
     target = create_table(wh, target_schema, dump_spec)
     quarantine = create_table(wh, QUARANTINE_SCHEMA, TargetSpec("dump_quarantine", dump_spec.schema_name))
-    ledger = create_table(wh, LEDGER_SCHEMA, TargetSpec("dump_files_loaded", dump_spec.schema_name))
-    loaded = read_committed(wh, ledger)
-    fresh = copy_lines.join(loaded, "file_name", "left_anti")
+    ledger = create_table(wh, LEDGER_SCHEMA, TargetSpec("dump_lines_loaded", dump_spec.schema_name))
+    fresh = unseen_lines(copy_lines, read_committed(wh, ledger))
     read = parse_dump(fresh)
     read.lines.persist(StorageLevel.MEMORY_AND_DISK)
     read.lines.count()
@@ -166,10 +194,11 @@ def import_dump_lines(spark: SparkSession, wh, copy_lines: DataFrame, dump_spec:
             [
                 (read.good, target, None, None),
                 (read.bad, quarantine, None, None),
-                (fresh.select("file_name").distinct(), ledger, None, None),
+                (line_runs(fresh), ledger, None, None),
             ],
         )
-        commit_chain(wh, pendings)
+        if not commit_chain(wh, pendings):
+            raise LoadRefused(f"dump lines for {target}: rows sent and rows staged differ")
     finally:
         read.lines.unpersist()
     return target, quarantine, ledger

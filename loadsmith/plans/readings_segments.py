@@ -10,7 +10,7 @@ from loadsmith.operators.loads import bulk_load, visible_rows
 from loadsmith.operators.tables import SEG_COL, create_table, read_specs
 from loadsmith.plans.common import job_warehouse
 from loadsmith.plans.duck_sql import duck_segment
-from loadsmith.session import new_scratch, read_table
+from loadsmith.session import new_scratch, read_table, written
 
 _DEVICE_SEG6 = duck_segment("device_id", "6")
 
@@ -181,6 +181,27 @@ def readings_distributed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_sliced_load(spark: SparkSession, data_dir: str, n_tasks: int = 24) -> DataFrame:
+    """Load readings by about ``n_tasks`` tasks that each write one slice of one segment; report every task.
+
+    A hot device's segment is cut into more slices, so it can't hold up the load.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    spec = read_specs(read_table(spark, data_dir, "target_specs"))["readings_main"]
+    wh = job_warehouse(spark, "sliced")
+    target = create_table(wh, readings.schema, spec)
+    split = written(seg.salted_split(readings, ["device_id"], 6, n_tasks), "readings-slices")
+    dealt, slices = seg.one_task_per_slice(split)
+    report = bulk_load(wh, dealt, target)
+    sent = split.groupBy("seg_id", "slice").agg(F.count(F.lit(1)).alias("rows_sent"))
+    tasks = [(*slices[t.task], t.rows_loaded, t.seconds) for t in report.tasks]
+    loaded = spark.createDataFrame(tasks, "seg_id int, slice int, rows_loaded bigint, seconds double")
+    found = sent.join(loaded, ["seg_id", "slice"], "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
+    differ = F.raise_error(F.format_string("slice %s of segment %s: rows sent and rows loaded differ", "slice", "seg_id"))
+    rows = F.when(F.col("rows_loaded") == F.col("rows_sent"), F.col("rows_loaded")).otherwise(differ.cast("bigint"))
+    return found.select("seg_id", "slice", "rows_sent", rows.alias("rows_loaded"), "seconds")
+
+
 def readings_segment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one COPY text file per device segment (of six) and report each file."""
     from loadsmith.plans.readings_text import SCALAR_COLUMNS

@@ -14,6 +14,7 @@ from loadsmith.operators.file_loads import complete_attempt, external_table_load
 from loadsmith.operators.loads import LoadRefused, bulk_load, read_committed
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 from loadsmith.plans import copy_files
+from loadsmith.plans.common import job_warehouse
 from loadsmith.session import new_scratch, read_table
 
 # Made-up texts that a line format can easily lose.
@@ -91,3 +92,15 @@ def test_reimport_moves_each_line_once(spark, wh):
         left = read_committed(wh, quarantine).orderBy("line_no")
         assert [r.line for r in left.select("line").collect()] == texts[3:]
         assert left.where(F.col("reason").isNull()).count() == 0
+
+
+def test_lines_that_a_dump_file_gains_are_loaded(spark):
+    # Made-up dump lines.
+    wh = job_warehouse(spark, "growing-dump")
+    lines = [("a", k, f"{k};x;t;1;2;1.5;1.0;2026-01-01;2026-01-01 00:00:00+00;n" if k % 5 else "bad") for k in range(1, 13)]
+    table = lambda keep: spark.createDataFrame([line for line in lines if keep(line[1])], "file_name string, line_no long, line string")
+    # Lines 4 and 5 come last, after those around them.
+    for keep in (lambda k: k < 4, lambda k: k < 4, lambda k: k < 9 and k not in (4, 5), lambda k: True, lambda k: True):
+        target, quarantine, _ = copy_files.import_dump_lines(spark, wh, table(keep), TargetSpec("dump"))
+    assert sorted(r.line_no for r in read_committed(wh, target).collect()) == [k for k in range(1, 13) if k % 5]
+    assert sorted(r.line_no for r in read_committed(wh, quarantine).collect()) == [5, 10]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadsmith.operators import segments as seg
+from loadsmith.plans import readings_segments
 from loadsmith.session import new_scratch
 from tests.brute import segment
 
@@ -50,3 +53,22 @@ def test_salted_split_slices_stay_within_a_segment(spark):
     for s, ns in sizes.items():
         assert max(ns) - min(ns) <= 1
     assert split.count() == 2000
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_task_loads_one_slice(spark, data_root, folder):
+    rows = spark.read.parquet(f"{data_root}/{folder}/readings.parquet").select("device_id").collect()
+    sizes = Counter(segment("" if r[0] is None else str(r[0]), 6) for r in rows)
+    most, want = -(-len(rows) // 24), {}
+    for seg_id, n in sizes.items():
+        slices = -(-n // most)
+        want |= {(seg_id, k): n // slices + (k < n % slices) for k in range(slices)}
+    found = readings_segments.segment_sliced_load(spark, f"{data_root}/{folder}").collect()
+    assert {(r.seg_id, r.slice): r.rows_sent for r in found} == want and len(found) == len(want)
+    assert all(r.rows_loaded == r.rows_sent and r.seconds > 0 for r in found)
+
+
+def test_segment_id_is_in_the_file_name(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/readings.parquet").select("device_id").collect()
+    found = readings_segments.readings_segment_files(spark, f"{data_root}/sf0.01").collect()
+    assert {r.seg_id: r.rows for r in found} == Counter(segment("" if r[0] is None else str(r[0]), 6) for r in rows)
