@@ -11,10 +11,10 @@ Protocol
   staged are counted back from the run's partition, and both must equal the
   declared count when one is given; otherwise the commit is refused and the
   staged partition is dropped.
-* **Commit**: one file, in a folder of its own, names every run that becomes
-  visible.  It appears in one step, so a chain of loads into several targets
-  becomes visible all at once or not at all, and commits of other loads can
-  happen at the same time.
+* **Commit**: one numbered file names every run that becomes visible.  It
+  appears in one step, so a chain of loads into several targets becomes visible
+  all at once or not at all, and commits of other loads can happen at the same
+  time (see :mod:`loadsmith.operators.commit_log`).
 * **Read**: a reader sees, per load id, the latest committed run only, so a
   rerun under the same load id replaces exactly its own rows and leaves other
   loads untouched.
@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadsmith.functions.segment_hash import segment_of
+from loadsmith.operators.commit_log import CommitLog, latest_runs
 from loadsmith.operators.tables import (
     LOAD_COL,
     RANGE_COL,
@@ -47,14 +48,8 @@ from loadsmith.operators.tables import (
     range_label,
 )
 
-COMMIT_LOG = "commit_log"
-COMMIT_LOG_SCHEMA = (
-    "commit_id string, table_name string, load_id string, run_id string, rows bigint, "
-    "records bigint, committed_ns bigint"
-)
-
 #: Most run ids that a reader lists in a filter.
-LISTED_RUNS = 1_000
+LISTED_RUNS = 10_000
 #: Column that notes the start of each task; it isn't written.
 _BEGUN = "_begun"
 #: Writes into one table take turns within a driver: they share its work folder.
@@ -97,6 +92,7 @@ class PendingLoad:
     report: LoadReport
     declared_rows: int | None = None
     records: int | None = None
+    commit_no: int | None = None
 
     @property
     def sound(self) -> bool:
@@ -106,19 +102,12 @@ class PendingLoad:
         return self.declared_rows is None or self.declared_rows == rep.rows_loaded
 
 
-def commit_folder(wh: Warehouse) -> str:
-    """Folder with one subfolder per commit, the location of the commit-log table."""
-    wh.ensure_database(Warehouse.META_SCHEMA)
-    name = wh.qualified(COMMIT_LOG, Warehouse.META_SCHEMA)
-    with _TURNS[name]:
-        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({COMMIT_LOG_SCHEMA}) USING parquet")
-    return wh.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-
-
-def commit_log(wh: Warehouse) -> DataFrame:
-    """All commits so far; the folder is listed afresh, so those of other sessions are seen."""
-    files = wh.spark.read.schema(COMMIT_LOG_SCHEMA).option("recursiveFileLookup", "true")
-    return files.parquet(commit_folder(wh))
+def commit_log(wh: Warehouse) -> CommitLog:
+    """The log of all commits into the warehouse's tables, those of other sessions included."""
+    if wh.commits is None:
+        database = wh.ensure_database(Warehouse.META_SCHEMA)
+        wh.commits = CommitLog(wh.spark, f"{wh.spark.catalog.getDatabase(database).locationUri}/commit_log")
+    return wh.commits
 
 
 def _append(wh: Warehouse, df: DataFrame, table: str) -> None:
@@ -278,9 +267,12 @@ def commit_chain(wh: Warehouse, pendings: list[PendingLoad]) -> bool:
     commit_id = uuid.uuid4().hex
     now = time.time_ns()
     rows = [
-        (commit_id, p.table, p.load_id, p.run_id, p.report.rows_loaded, p.records, now) for p in pendings
+        {"commit_id": commit_id, "table_name": p.table, "load_id": p.load_id, "run_id": p.run_id, "rows": p.report.rows_loaded, "records": p.records, "committed_ns": now}
+        for p in pendings
     ]
-    wh.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.parquet(f"{commit_folder(wh)}/{commit_id}")
+    number = commit_log(wh).append(rows)
+    for p in pendings:
+        p.commit_no = number
     return True
 
 
@@ -299,25 +291,23 @@ def bulk_load(wh: Warehouse, df: DataFrame, table: str, load_id: str | None = No
     return commit_load(wh, stage_load(wh, df, table, load_id))
 
 
-def committed_commits(wh: Warehouse, table: str | None = None) -> DataFrame:
-    """The latest committed run per (table, load id)."""
-    log = commit_log(wh)
+def committed_commits(wh: Warehouse, table: str | None = None, as_of: int | None = None) -> DataFrame:
+    """The latest committed run per (table, load id), up to commit number ``as_of`` if given."""
+    log = commit_log(wh).read()
     if table is not None:
         log = log.where(F.col("table_name") == table)
-    return (
-        log.groupBy("table_name", "load_id")
-        .agg(F.max_by(F.struct("run_id", "rows", "records", "commit_id"), F.col("committed_ns")).alias("c"))
-        .select("table_name", "load_id", "c.*")
-    )
+    if as_of is not None:
+        log = log.where(F.col("commit_no") <= as_of)
+    return latest_runs(log)
 
 
-def visible_rows(wh: Warehouse, table: str) -> DataFrame:
+def visible_rows(wh: Warehouse, table: str, as_of: int | None = None) -> DataFrame:
     """Rows of the latest committed run of each load, hidden columns included.
 
     Up to ``LISTED_RUNS`` run ids become a partition filter, so other runs
     are pruned without being read; more are matched by a join with the commit log.
     """
-    runs = committed_commits(wh, table).select("run_id")
+    runs = committed_commits(wh, table, as_of).select("run_id")
     listed = [r["run_id"] for r in runs.limit(LISTED_RUNS + 1).collect()]
     wh.spark.catalog.refreshTable(table)
     stored = wh.spark.table(table)
@@ -326,12 +316,16 @@ def visible_rows(wh: Warehouse, table: str) -> DataFrame:
     return stored.join(runs, F.col(RUN_COL) == F.col("run_id"), "left_semi")
 
 
-def read_committed(wh: Warehouse, table: str, with_load_id: bool = False) -> DataFrame:
-    """The rows readers may see: only the latest committed run of each load."""
+def read_committed(wh: Warehouse, table: str, with_load_id: bool = False, as_of: int | None = None) -> DataFrame:
+    """The rows readers may see: only the latest committed run of each load.
+
+    With ``as_of``, the table as it stood right after that commit.  Rows of runs
+    that were removed since (replaced or discarded ones) are missing there.
+    """
     keep = [f.name for f in data_schema(wh, table).fields]
     if with_load_id:
         keep.append(LOAD_COL)
-    return visible_rows(wh, table).select(*keep)
+    return visible_rows(wh, table, as_of).select(*keep)
 
 
 @dataclass

@@ -111,6 +111,8 @@ class Warehouse:
         self.namespace = namespace
         self.location = location.rstrip("/") if location else None
         self._specs: dict[str, TargetSpec] = {}
+        #: The log of commits, opened with the first load.
+        self.commits = None
 
     def database(self, schema_name: str) -> str:
         return f"{self.namespace}_{schema_name}" if self.namespace else schema_name
@@ -147,6 +149,11 @@ def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _properties(spec: TargetSpec) -> str:
+    text = lambda v: "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(f"{text(k)} = {text(v)}" for k, v in spec.properties().items())
+
+
 def partition_columns(spec: TargetSpec) -> list[tuple[str, str]]:
     cols = [(LOAD_COL, "string"), (RUN_COL, "string")]
     if spec.distributed_by:
@@ -171,10 +178,9 @@ def create_table(wh: Warehouse, schema: T.StructType, spec: TargetSpec) -> str:
     qualified = wh.qualified(spec.name, spec.schema_name)
     parts = partition_columns(spec)
     cols = _ddl_columns(schema) + ", " + ", ".join(f"{_quote(n)} {t}" for n, t in parts)
-    props = ", ".join(f"'{k}'='{v}'" for k, v in spec.properties().items())
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(_quote(n) for n, _ in parts)}) TBLPROPERTIES ({props})"
+        f"PARTITIONED BY ({', '.join(_quote(n) for n, _ in parts)}) TBLPROPERTIES ({_properties(spec)})"
     )
     return qualified
 
@@ -186,8 +192,7 @@ def create_table_like(wh: Warehouse, new_name: str, original: str, schema_name:
     wh.spark.sql(f"CREATE TABLE {qualified} LIKE {original}")
     # CREATE TABLE LIKE keeps partitioning but not custom properties.
     spec = wh.spec_of(original)
-    props = ", ".join(f"'{k}'='{v}'" for k, v in spec.properties().items())
-    wh.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
+    wh.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({_properties(spec)})")
     return qualified
 
 
