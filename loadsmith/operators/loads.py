@@ -129,7 +129,7 @@ def _with_layout(wh: Warehouse, df: DataFrame, table: str, load_id, run_id) -> D
     load_col = load_id if not isinstance(load_id, str) else F.lit(load_id)
     run_col = run_id if not isinstance(run_id, str) else F.lit(run_id)
     cols += [load_col.alias(LOAD_COL), run_col.alias(RUN_COL)]
-    if spec.distributed_by:
+    if spec.distributed_by and not spec.bucketed:
         cols.append(segment_of(spec.distributed_by, spec.n_segments).alias(SEG_COL))
     if spec.partition_by:
         dtype = schema[spec.partition_by].dataType
@@ -142,6 +142,12 @@ def staged_rows(wh: Warehouse, table: str, run_id: str) -> DataFrame:
     return wh.spark.table(table).where(F.col(RUN_COL) == F.lit(run_id))
 
 
+def _by_bucket(wh: Warehouse, df: DataFrame, table: str) -> DataFrame:
+    """Rows of a bucketed table's bucket in one task each, so that a load adds one file to a bucket."""
+    spec = wh.spec_of(table)
+    return df.repartition(spec.n_segments, *spec.distributed_by) if spec.bucketed else df
+
+
 def _counted(df: DataFrame, obs: Observation) -> DataFrame:
     """Count the rows that pass, and note when each task sees its first one."""
     # The ids count from 0 within each task's share of 2^33.
@@ -181,7 +187,7 @@ def stage_load(
     obs = Observation(f"sent_{run_id}")
     pending = PendingLoad(table, load_id, run_id, LoadReport(0, 0, 0.0), declared_rows, records)
     try:
-        _append(wh, _with_layout(wh, _counted(df, obs), table, load_id, run_id), table)
+        _append(wh, _with_layout(wh, _counted(_by_bucket(wh, df, table), obs), table, load_id, run_id), table)
         pending.report = _report(staged_rows(wh, table, run_id), obs)
     except Exception:
         discard(wh, pending)
@@ -203,7 +209,7 @@ def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col:
     run = F.concat(F.col(run_col or load_col), F.lit(":" + tag))
     obs = Observation(f"sent_{tag}")
     started = time.perf_counter()
-    _append(wh, _with_layout(wh, df.observe(obs, F.count(F.lit(1)).alias("rows")), table, F.col(load_col), run), table)
+    _append(wh, _with_layout(wh, _by_bucket(wh, df, table).observe(obs, F.count(F.lit(1)).alias("rows")), table, F.col(load_col), run), table)
     seconds = time.perf_counter() - started
     counts = (
         wh.spark.table(table)
@@ -264,16 +270,21 @@ def commit_chain(wh: Warehouse, pendings: list[PendingLoad]) -> bool:
         for p in pendings:
             discard(wh, p)
         return False
+    return publish(wh, pendings)
+
+
+def publish(wh: Warehouse, pendings: list[PendingLoad], after: int | None = None) -> bool:
+    """Make checked loads visible in one commit; with ``after``, only if that is still the last one."""
     commit_id = uuid.uuid4().hex
     now = time.time_ns()
     rows = [
         {"commit_id": commit_id, "table_name": p.table, "load_id": p.load_id, "run_id": p.run_id, "rows": p.report.rows_loaded, "records": p.records, "committed_ns": now}
         for p in pendings
     ]
-    number = commit_log(wh).append(rows)
+    number = commit_log(wh).append(rows, after)
     for p in pendings:
-        p.commit_no = number
-    return True
+        p.commit_no = number or None
+    return number > 0
 
 
 def commit_load(wh: Warehouse, pending: PendingLoad) -> LoadReport:

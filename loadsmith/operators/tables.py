@@ -6,7 +6,8 @@ columns it carries hidden partition columns that the load protocol relies on:
 * ``_load_id``  the load that wrote the row;
 * ``_run``      the unique run (attempt of the whole load) that wrote it;
 * ``_seg``      the warehouse segment of the row, when the table is
-  distributed by a key (so each segment's storage holds only its rows);
+  distributed by a key (so each segment's storage holds only its rows), unless
+  its segments are Spark buckets;
 * ``_range``    the range partition label (lower bound or ``default``), when
   the table is range-partitioned.
 
@@ -46,6 +47,10 @@ class TargetSpec:
     range_bounds: list[str] | None = None
     n_segments: int = 6
     column_types: dict[str, str] = field(default_factory=dict)
+    #: Store segments as Spark buckets: tables with the same key and number of segments are joined where they lie.
+    bucketed: bool = False
+    #: Columns whose values, taken together, may be stored only once (see ``keyed_loads``).
+    key: list[str] | None = None
 
     @staticmethod
     def from_row(row) -> "TargetSpec":
@@ -69,6 +74,8 @@ class TargetSpec:
             _PROP + "partition_by": self.partition_by or "",
             _PROP + "range_bounds": json.dumps(self.range_bounds or []),
             _PROP + "column_types": json.dumps(self.column_types or {}),
+            _PROP + "bucketed": str(self.bucketed).lower(),
+            _PROP + "key": json.dumps(self.key or []),
         }
 
     @staticmethod
@@ -84,6 +91,8 @@ class TargetSpec:
             range_bounds=bounds,
             n_segments=int(props.get(_PROP + "n_segments", "6")),
             column_types=json.loads(props.get(_PROP + "column_types", "{}")),
+            bucketed=props.get(_PROP + "bucketed", "false") == "true",
+            key=json.loads(props.get(_PROP + "key", "[]")) or None,
         )
 
 
@@ -156,7 +165,7 @@ def _properties(spec: TargetSpec) -> str:
 
 def partition_columns(spec: TargetSpec) -> list[tuple[str, str]]:
     cols = [(LOAD_COL, "string"), (RUN_COL, "string")]
-    if spec.distributed_by:
+    if spec.distributed_by and not spec.bucketed:
         cols.append((SEG_COL, "int"))
     if spec.partition_by:
         cols.append((RANGE_COL, "string"))
@@ -171,16 +180,19 @@ def create_table(wh: Warehouse, schema: T.StructType, spec: TargetSpec) -> str:
     """
     if taken := HIDDEN_COLUMNS.intersection(schema.fieldNames()):
         raise ValueError(f"columns {sorted(taken)} of {spec.name} are reserved for the load protocol")
-    for name in (spec.distributed_by or []) + ([spec.partition_by] if spec.partition_by else []):
+    for name in (spec.distributed_by or []) + (spec.key or []) + ([spec.partition_by] if spec.partition_by else []):
         if name not in schema.fieldNames():
             raise ValueError(f"layout column {name!r} is not a column of {spec.name}")
+    if spec.bucketed and not spec.distributed_by:
+        raise ValueError(f"{spec.name} has no key to distribute its buckets by")
     wh.ensure_database(spec.schema_name)
     qualified = wh.qualified(spec.name, spec.schema_name)
+    buckets = f"CLUSTERED BY ({', '.join(map(_quote, spec.distributed_by))}) INTO {spec.n_segments} BUCKETS " if spec.bucketed else ""
     parts = partition_columns(spec)
     cols = _ddl_columns(schema) + ", " + ", ".join(f"{_quote(n)} {t}" for n, t in parts)
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(_quote(n) for n, _ in parts)}) TBLPROPERTIES ({_properties(spec)})"
+        f"PARTITIONED BY ({', '.join(_quote(n) for n, _ in parts)}) {buckets}TBLPROPERTIES ({_properties(spec)})"
     )
     return qualified
 

@@ -136,3 +136,28 @@ def customer_orders_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, t in (("customer", t_cust), ("orders", t_ord)):
             out.append((scenario, name, read_committed(wh, t).count()))
     return spark.createDataFrame(out, "scenario string, table_name string, rows bigint")
+
+
+# Lines and their total price per order (DuckDB SQL).
+ORDERS_LINES_STORED_JOIN_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, count(l_orderkey) AS lines, sum(l_extendedprice) AS lines_price
+FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey GROUP BY ALL
+"""
+
+
+def orders_lines_stored_join(spark: SparkSession, data_dir: str, n_segments: int = 8) -> DataFrame:
+    """Store orders and their lines by order key, and total each order's lines where they lie.
+
+    Both targets have the same buckets, so neither the totals nor the join
+    moves a row; the merge join also keeps Spark from sending a small side to all tasks.
+    """
+    wh = job_warehouse(spark, "stored-join")
+    stored = {}
+    for name, key in (("orders", "o_orderkey"), ("lineitem", "l_orderkey")):
+        rows = read_table(spark, data_dir, name)
+        target = create_table(wh, rows.schema, TargetSpec(name, distributed_by=[key], n_segments=n_segments, bucketed=True))
+        bulk_load(wh, rows, target)
+        stored[name] = read_committed(wh, target)
+    lines = stored["lineitem"].groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("lines"), F.sum("l_extendedprice").alias("lines_price"))
+    joined = stored["orders"].join(lines.hint("merge"), F.col("o_orderkey") == F.col("l_orderkey"), "left")
+    return joined.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", F.coalesce("lines", F.lit(0)).alias("lines"), "lines_price")
