@@ -32,11 +32,11 @@ from tokenizers import Tokenizer
 from loadsmith.session import read_table
 
 #: Characters of the words and stretches of text whose tokens a task remembers.
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 22
 #: Texts are encoded in runs of about this many characters; a longer text is a run of its own.
-RUN = 1 << 20
+RUN = 1 << 19
 #: Texts are decoded in runs of about this many tokens.
-RUN_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 18
 #: Words of up to this many symbols are merged side by side.
 SHORT = 32
 #: Larger than any rank and place in a segment tree: the pair can't be merged.
@@ -162,8 +162,6 @@ class Encoder:
         self.merges = Merges([(self.vocabulary[a], self.vocabulary[b]) for a, b in pairs], [self.vocabulary[a + b] for a, b in pairs])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.specials = re.compile("|".join(f"({re.escape(name)})" for name in sorted(self.special, key=len, reverse=True)) or r"(?!)")
-        known = self.vocabulary | self.special
-        self.texts = pa.array([name for name, _ in sorted(known.items(), key=lambda item: item[1])], pa.string())
         self.words: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
         self.remembered = 0
@@ -213,6 +211,15 @@ def _encoder(name: str) -> Encoder:
     return Encoder(SparkFiles.get(name))
 
 
+@lru_cache(maxsize=1)
+def _token_names(name: str) -> pa.Array:
+    """The name of every token, by its id."""
+    with open(SparkFiles.get(name), encoding="utf-8") as file:
+        spec = json.load(file)
+    known = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
+    return pa.array(sorted(known, key=known.__getitem__), pa.string())
+
+
 def _shared(records: DataFrame, vocabulary: str) -> str:
     records.sparkSession.sparkContext.addFile(vocabulary)
     return os.path.basename(vocabulary)
@@ -254,7 +261,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
     name = _shared(encoded, vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _encoder(name).texts
+        names = _token_names(name)
         for batch in batches:
             ids = batch.column(1)
             ends = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
