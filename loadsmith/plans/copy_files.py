@@ -19,6 +19,7 @@ from loadsmith.operators.file_loads import (
     write_copy_files,
 )
 from loadsmith.operators.loads import LoadRefused, commit_chain, committed_commits, empty_pending, read_committed, stage_all
+from loadsmith.operators.ordered_target import OrderedTarget
 from loadsmith.operators.tables import LOAD_COL, TargetSpec, Warehouse, create_table, data_schema, read_specs
 from loadsmith.plans.common import job_warehouse
 from loadsmith.plans.readings_text import SCALAR_COLUMNS
@@ -76,6 +77,13 @@ SELECT row_number() OVER (ORDER BY read_ts ASC NULLS FIRST, reading_id ASC NULLS
 FROM readings
 """
 
+# The same, with the load that brought each reading: batches up to the middle came first (DuckDB SQL).
+READINGS_ORDERED_APPEND_SQL = """
+SELECT row_number() OVER (ORDER BY read_ts ASC NULLS FIRST, reading_id) AS position, reading_id, read_ts,
+       CASE WHEN batch_id <= (SELECT (min(batch_id) + max(batch_id)) / 2 FROM readings) THEN 1 ELSE 2 END AS load_no
+FROM readings
+"""
+
 # Position of each turn in (conv_id, turn, role, text) order, nulls first (DuckDB SQL).
 CONVERSATIONS_ORDERED_LOAD_SQL = """
 SELECT row_number() OVER (ORDER BY conv_id ASC NULLS FIRST, turn ASC NULLS FIRST, role ASC NULLS FIRST,
@@ -131,6 +139,17 @@ def readings_ordered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_in_file_order(spark, path)
 
 
+def readings_ordered_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earlier half of the batches into an ordered target, then the later half with its late rows."""
+    readings = read_table(spark, data_dir, "readings")
+    middle = readings.agg((F.min("batch_id") + F.max("batch_id")) / 2).first()[0]
+    rows = readings.withColumn("load_no", F.when(F.col("batch_id") <= middle, 1).otherwise(2))
+    target = OrderedTarget(spark, new_scratch(spark, "readings-ordered-target"), rows.schema, ["read_ts", "reading_id"])
+    for load_no in (1, 2):
+        target.append(rows.where(F.col("load_no") == load_no))
+    return target.read().select("position", "reading_id", "read_ts", "load_no")
+
+
 def conversations_ordered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store conversation turns in conversation, turn, role, text order."""
     conv = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
