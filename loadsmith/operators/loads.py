@@ -50,6 +50,8 @@ from loadsmith.operators.tables import (
 
 #: Most run ids that a reader lists in a filter.
 LISTED_RUNS = 10_000
+#: Most runs that one statement drops.
+DROPPED_AT_ONCE = 500
 #: Column that notes the start of each task; it isn't written.
 _BEGUN = "_begun"
 #: Writes into one table take turns within a driver: they share its work folder.
@@ -195,17 +197,18 @@ def stage_load(
     return pending
 
 
-def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col: str | None = None) -> dict[str, PendingLoad]:
+def stage_many(wh: Warehouse, df: DataFrame, table: str, load_col: str, run_col: str | None = None, tag: str | None = None) -> dict[str, PendingLoad]:
     """Stage many loads into ``table`` with one Spark job.
 
     Each row names its load in ``load_col``; every load gets its own run
-    (``<load id>:<tag>``), so each can be committed or refused on its own.
+    (``<load id>:<tag>``, with a tag that no other call has used), so each can
+    be committed or refused on its own.
     A load staged several times names its runs in ``run_col``.  Returns a
     handle per run that staged at least one row, by load id or name of the run,
     with the staged row count read back from the written partitions.  Raises
     if these don't add up to the rows sent.
     """
-    tag = uuid.uuid4().hex
+    tag = tag or uuid.uuid4().hex
     run = F.concat(F.col(run_col or load_col), F.lit(":" + tag))
     obs = Observation(f"sent_{tag}")
     started = time.perf_counter()
@@ -257,6 +260,19 @@ def discard(wh: Warehouse, pending: PendingLoad) -> None:
     )
 
 
+def discard_all(wh: Warehouse, pendings: list[PendingLoad]) -> None:
+    """Drop the staged partitions of many runs, up to ``DROPPED_AT_ONCE`` in a statement."""
+    tables: dict[str, list[PendingLoad]] = defaultdict(list)
+    for p in pendings:
+        tables[p.table].append(p)
+    for table, runs in tables.items():
+        for at in range(0, len(runs), DROPPED_AT_ONCE):
+            some = dict(enumerate(runs[at : at + DROPPED_AT_ONCE]))
+            parts = ", ".join(f"PARTITION ({LOAD_COL} = :load{k}, {RUN_COL} = :run{k})" for k in some)
+            ids = {f"load{k}": p.load_id for k, p in some.items()} | {f"run{k}": p.run_id for k, p in some.items()}
+            wh.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}", args=ids)
+
+
 def commit_chain(wh: Warehouse, pendings: list[PendingLoad]) -> bool:
     """Commit several staged loads, into one or more targets, all or nothing.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsmith.operators.loads import LoadRefused, LoadReport, PendingLoad, commit_chain, commit_load, discard, stage_load, stage_many
+from loadsmith.operators.loads import LoadRefused, LoadReport, PendingLoad, commit_chain, commit_load, discard, discard_all, stage_load, stage_many
 from loadsmith.operators.tables import Warehouse
 
 #: Seconds after which an attempt, or a run without a verdict, is given up.
@@ -58,13 +58,11 @@ def clean_up(wh: Warehouse, staged: Iterable[tuple[PendingLoad, str]]) -> int:
 
     Committed and open runs aren't touched.  Returns how many runs still had rows.
     """
-    removed = 0
-    for pending, state in staged:
-        if state in LEFT_BEHIND and pending.report.rows_loaded:
-            discard(wh, pending)
-            pending.report = LoadReport(pending.report.rows_sent, 0, pending.report.seconds)
-            removed += 1
-    return removed
+    left = [pending for pending, state in staged if state in LEFT_BEHIND and pending.report.rows_loaded]
+    discard_all(wh, left)
+    for pending in left:
+        pending.report = LoadReport(pending.report.rows_sent, 0, pending.report.seconds)
+    return len(left)
 
 
 def replace_loads(wh: Warehouse, df: DataFrame, table: str, load_col: str, earlier: dict[str, PendingLoad]) -> dict[str, PendingLoad]:
@@ -77,8 +75,7 @@ def replace_loads(wh: Warehouse, df: DataFrame, table: str, load_col: str, earli
     staged = stage_many(wh, df, table, load_col)
     if not commit_chain(wh, list(staged.values())):
         raise LoadRefused(f"{len(staged)} loads of {table} were not replaced")
-    for load_id in staged.keys() & earlier.keys():
-        discard(wh, earlier[load_id])
+    discard_all(wh, [earlier[load_id] for load_id in staged.keys() & earlier.keys()])
     return earlier | staged
 
 
