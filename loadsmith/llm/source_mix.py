@@ -106,25 +106,36 @@ def _match(left: DataFrame, right: DataFrame, how: str = "inner", also: tuple[st
 def copies_by_size(sizes: DataFrame, multipliers: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
     """Round the rates: (source, size, n, rate, copies), copies for all n documents together.
 
-    Sizes are rounded from the largest down, and what a size misses in words is
-    carried to the next, so a source ends within a small document of its
-    target.  A source's list has one entry for each size that occurs in it.
+    Copies are rounded on a running sum, from the largest size down.  The words
+    that a source then misses are made up by one size from each class of sizes
+    between two powers of two, so a source ends within a small document of its
+    target, and no row holds more than a few dozen sizes.
     """
     rated = _match(sizes, multipliers).where("size > 0")
     rate = F.when(F.col("multiplier") == float("inf"), F.lit(float(most_copies))).otherwise(
         _rate(F.col("multiplier"), F.col("size") / F.col("mean"), most_copies)
     )
-    listed = rated.select("source", F.struct("size", "n", rate.alias("rate")).alias("entry"))
-    listed = listed.groupBy("source").agg(F.reverse(F.array_sort(F.collect_list("entry"))).alias("entries"))
-    listed = listed.withColumn("copies", F.expr(f"""
-        aggregate(entries, named_struct('carry', 0D, 'copies', cast(array() as array<bigint>)),
-            (state, e) -> named_struct(
-                'carry', state.carry + e.size * e.n * e.rate
-                    - e.size * least(greatest(round(e.n * e.rate + state.carry / e.size), 0), {most_copies} * e.n),
-                'copies', concat(state.copies, array(cast(
-                    least(greatest(round(e.n * e.rate + state.carry / e.size), 0), {most_copies} * e.n) as bigint)))),
-            state -> state.copies)"""))
-    return listed.select("source", F.inline(F.arrays_zip("entries", "copies"))).select("source", "entries.*", "copies")
+    down = Window.partitionBy("source").orderBy(F.col("size").desc())
+    total = F.round(F.sum(F.col("n") * F.col("rate")).over(down)).cast("long")
+    most = F.lit(most_copies) * F.col("n")
+    summed = rated.select("source", "size", "n", rate.alias("rate")).withColumn("total", total)
+    copies = F.greatest(F.least(F.col("total") - F.coalesce(F.lag("total").over(down), F.lit(0)), most), F.lit(0))
+    rounded = summed.withColumn("copies", copies).drop("total")
+
+    room = F.least("copies", most - F.col("copies"))
+    classes = rounded.groupBy("source", F.floor(F.log2("size")).alias("class")).agg(
+        F.sum(F.col("size") * (F.col("n") * F.col("rate") - F.col("copies"))).alias("missed"),
+        F.max_by(F.struct("size", "n", "copies"), F.struct(room, "size")).alias("entry"),
+    )
+    listed = classes.groupBy("source").agg(F.sum("missed").alias("missed"), F.reverse(F.array_sort(F.collect_list("entry"))).alias("entries"))
+    more = f"cast(least(greatest(round(state.missed / e.size), -e.copies), {most_copies} * e.n - e.copies) as bigint)"
+    made_up = F.expr(f"""
+        aggregate(entries, named_struct('missed', missed, 'more', cast(array() as array<struct<size: bigint, more: bigint>>)),
+            (state, e) -> named_struct('missed', state.missed - e.size * {more},
+                'more', concat(state.more, array(named_struct('size', e.size, 'more', {more})))),
+            state -> state.more)""")
+    extra = listed.select("source", F.inline(made_up))
+    return _match(rounded, extra, "left", ("size",)).select("source", "size", "n", "rate", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, key_column: str | None = None) -> DataFrame:

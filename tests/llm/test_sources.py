@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 import corpus_pipeline
-from loadsmith.llm.source_mix import mix_sources
+from loadsmith.llm.source_mix import balance, copies_by_size, mix_sources, source_targets
 from loadsmith.llm.url_aliases import RULES, declared_aliases, judge_urls
 
 
@@ -91,6 +92,20 @@ def test_relative_aliases_are_resolved(spark):
     assert [(r.verdict, r.by_alias) for r in judge_urls(docs, declared_aliases(docs), rules).where("page_id = 0").collect()] == [("block", True)]
 
 
+def test_mix_of_very_many_sizes(spark):
+    sizes = spark.range(1, 100_001).selectExpr("'a' AS source", "id AS size", "1L AS n")
+    sizes = sizes.union(spark.createDataFrame([(None, 7, 5), (None, 90_000, 1), ("b", 3, 2), ("b", 1, 4), ("c", 10**7, 100)], "source string, size long, n long"))
+    targets = source_targets(sizes.selectExpr("source", "size * n AS words")).cache()
+    started = time.monotonic()
+    mixed = copies_by_size(sizes, balance(sizes, targets)).cache()
+    assert mixed.where("copies < 0 OR copies > 3 * n").count() == 0 and mixed.count() == sizes.count()
+    taken = {r[0]: r[1] for r in mixed.selectExpr("source", "size * copies AS words").groupBy("source").sum("words").collect()}
+    want = {r.source: r.target for r in targets.collect()}
+    assert time.monotonic() - started < 120
+    # What is missed is less than a document of a few words, though all of these occur once.
+    assert all(abs(taken[source] - want[source]) < 8 for source in want)
+
+
 def test_pipeline_decides_by_row(spark, tmp_path):
     # Made-up texts: the bad ones shout.
     dice = random.Random(1)
