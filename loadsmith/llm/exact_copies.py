@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from loadsmith.llm.storage import written
 from loadsmith.session import read_table
 
-#: Bytes of text a trie holds before subtrees leave memory.
+#: Bytes a trie takes before subtrees leave memory.
 TRIE_BYTES = 64 << 20
+#: Bytes of a node with its owner, and of each further entry in an owner's list, beside the text.
+NODE_BYTES, ENTRY_BYTES = 480, 40
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -52,10 +54,10 @@ def _shared_prefix(a: bytes, b: bytes, at: int) -> int:
 
 
 class TextTrie:
-    """Compressed radix trie over byte strings; ``held`` counts its label bytes."""
+    """Compressed radix trie over byte strings; ``held`` estimates the memory of its nodes and labels."""
 
     def __init__(self):
-        self.root, self.held = Node(b""), 0
+        self.root, self.held = Node(b""), NODE_BYTES
 
     def terminal(self, text: bytes) -> Node:
         """The node at which ``text`` ends, inserted if it is new."""
@@ -64,25 +66,39 @@ class TextTrie:
             child = node.children.get(text[at])
             if child is None:
                 child = node.children[text[at]] = Node(text[at:])
-                self.held += len(text) - at
+                self.held += NODE_BYTES + len(text) - at
                 return child
             if text.startswith(child.label, at):
                 node, at = child, at + len(child.label)
                 continue
             shared = _shared_prefix(child.label, text, at)
             fork = Node(child.label[:shared])
+            self.held += NODE_BYTES
             node.children[text[at]] = fork
             fork.children[child.label[shared]] = child
             child.label = child.label[shared:]
             node, at = fork, at + shared
         return node
 
-    def spill(self) -> Iterator[tuple[bytes, list]]:
-        """Give out (text, owner) of all terminals and empty the trie."""
-        stack, self.root, self.held = [(b"", self.root)], Node(b""), 0
+    def spill(self, keep: int = 0) -> Iterator[tuple[bytes, list]]:
+        """Give out (text, owner) subtree by subtree, until the rest takes up to ``keep`` bytes."""
+        above, top = b"", self.root
+        while top.owner is None and len(top.children) == 1:
+            top = next(iter(top.children.values()))
+            above += top.label
+        while top.children and self.held > keep:
+            yield from self._released(above, top.children.popitem()[1])
+        if self.held > keep:
+            if top.owner is not None:
+                yield above, top.owner
+            self.root, self.held = Node(b""), NODE_BYTES
+
+    def _released(self, above: bytes, node: Node) -> Iterator[tuple[bytes, list]]:
+        stack = [(above, node)]
         while stack:
             above, node = stack.pop()
             text = above + node.label
+            self.held -= NODE_BYTES + len(node.label)
             if node.owner is not None:
                 yield text, node.owner
             stack.extend((text, child) for child in node.children.values())
@@ -127,8 +143,8 @@ def _merge_split(keep_largest: bool, trie_bytes: int):
     beats = _better(keep_largest)
     schema = _schema(row=pa.int64(), id=pa.int64(), node=pa.int64(), rows=pa.int64(), length=pa.int64(), content=pa.int64(), digest=pa.string(), body=pa.binary())
 
-    def spilled(trie: TextTrie) -> Iterator[tuple]:
-        for text, (node, best, rows) in trie.spill():
+    def spilled(trie: TextTrie, keep: int = 0) -> Iterator[tuple]:
+        for text, (node, best, rows) in trie.spill(keep):
             content = xxhash.xxh3_64_intdigest(text) - (1 << 63)
             yield best[1], best[0], node, rows, len(text), content, hashlib.sha256(text).hexdigest(), text
 
@@ -146,7 +162,7 @@ def _merge_split(keep_largest: bool, trie_bytes: int):
                 yield row, id_, node.owner[0], None, None, None, None, None
                 row += 1
                 if trie.held > trie_bytes:
-                    yield from spilled(trie)
+                    yield from spilled(trie, trie_bytes // 2)
         yield from spilled(trie)
 
     return lambda batches: _batches(rows_of(batches), schema, 7)
@@ -178,6 +194,7 @@ def _own_texts(keep_largest: bool, trie_bytes: int):
                     node.owner[0] = id_, row
                 node.owner[1] += rows
                 node.owner[3].append(node_id)
+                trie.held += ENTRY_BYTES
         yield from spilled(trie)
 
     return lambda batches: _batches(rows_of(batches), schema)

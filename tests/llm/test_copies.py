@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
 
 import pytest
 
 from loadsmith.llm import near_copies as near_copies_module
-from loadsmith.llm.exact_copies import exact_copies
+from loadsmith.llm.exact_copies import TextTrie, exact_copies
 from loadsmith.llm.near_copies import near_copies
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -42,8 +43,26 @@ def texts() -> list[tuple[int, str | None]]:
     return list(enumerate(out, 100))
 
 
+def test_trie_knows_its_memory_and_leaves_it_by_subtrees():
+    dice, given = random.Random(3), {}
+    tracemalloc.start()
+    trie = TextTrie()
+    for k in range(100_000):
+        text = b"{" + dice.randbytes(19)
+        trie.terminal(text).owner = [k + 10**6, (k + 10**7, k + 10**8), 1]
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < trie.held < 3 * taken
+    half = trie.held // 2
+    given = dict(trie.spill(half))
+    assert 0.9 * half < trie.held <= half and 40_000 < len(given) < 60_000
+    rest = dict(trie.spill())
+    assert len(given) + len(rest) == 100_000 and given.keys().isdisjoint(rest)
+    assert all(len(text) == 20 for text in rest) and not list(trie.spill())
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
-@pytest.mark.parametrize("trie_bytes", [1, 64 << 20])
+@pytest.mark.parametrize("trie_bytes", [1, 20_000, 64 << 20])
 def test_exact_copies_match_grouping_by_text(spark, texts, keep, trie_bytes):
     groups: dict[str, list[int]] = {}
     for i, t in texts:
