@@ -102,8 +102,8 @@ def test_mix_of_very_many_sizes(spark):
     taken = {r[0]: r[1] for r in mixed.selectExpr("source", "size * copies AS words").groupBy("source").sum("words").collect()}
     want = {r.source: r.target for r in targets.collect()}
     assert time.monotonic() - started < 120
-    # What is missed is less than a document of a few words, though all of these occur once.
-    assert all(abs(taken[source] - want[source]) < 8 for source in want)
+    # All documents of source c have the same size, so it may miss half of one; the others end within a few words.
+    assert all(abs(taken[source] - want[source]) <= (10**7 / 2 if source == "c" else 8) for source in want)
 
 
 def test_pipeline_decides_by_row(spark, tmp_path):
