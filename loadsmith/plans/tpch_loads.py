@@ -145,12 +145,18 @@ FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey GROUP BY ALL
 """
 
 
-def orders_lines_stored_join(spark: SparkSession, data_dir: str, n_segments: int = 8) -> DataFrame:
+#: Most lines in a segment, on average: one task sorts and joins a segment.
+SEGMENT_LINES = 500_000
+
+
+def orders_lines_stored_join(spark: SparkSession, data_dir: str, n_segments: int | None = None) -> DataFrame:
     """Store orders and their lines by order key, and total each order's lines where they lie.
 
     Both targets have the same buckets, so neither the totals nor the join
     moves a row; the merge join also keeps Spark from sending a small side to all tasks.
+    Unless ``n_segments`` is given, there are more segments the more lines there are.
     """
+    n_segments = n_segments or max(8, -(-read_table(spark, data_dir, "lineitem").count() // SEGMENT_LINES))
     wh = job_warehouse(spark, "stored-join")
     stored = {}
     for name, key in (("orders", "o_orderkey"), ("lineitem", "l_orderkey")):
