@@ -49,6 +49,14 @@ def test_clean_up_leaves_committed_and_open_runs(spark, wh):
     assert read_committed(wh, target).count() == 20
 
 
+def test_a_load_adds_no_file_per_task(spark, wh):
+    rows = spark.range(400).select("id", (F.col("id") % 5).cast("string").alias("part")).repartition(8)
+    target = create_table(wh, spark.range(1).schema, TargetSpec("t"))
+    loads = stage_many(wh, rows, target, "part")
+    assert {name: p.report.rows_loaded for name, p in loads.items()} == {str(k): 80 for k in range(5)}
+    assert len(spark.table(target).inputFiles()) == 5
+
+
 def test_replaced_loads_leave_others_alone(spark, wh):
     rows = spark.range(30).select("id", (F.col("id") % 3).cast("string").alias("part"))
     target = create_table(wh, rows.schema, TargetSpec("t"))
