@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsmith.operators.loads import PendingLoad, commit_log, discard, publish, visible_rows
+from loadsmith.operators.loads import PendingLoad, commit_log, discard_all, of_runs, publish, visible_rows
 from loadsmith.operators.tables import RUN_COL, Warehouse
+from loadsmith.session import written
 
 
 def _stored_keys(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -34,14 +35,15 @@ def refused_runs(wh: Warehouse, table: str, pendings: list[PendingLoad], as_of:
     """
     key = wh.spec_of(table).key
     order = {p.run_id: k for k, p in enumerate(pendings)}
-    rows = wh.spark.table(table).where(F.col(RUN_COL).isin(list(order))).select(F.col(RUN_COL).alias("run"), *key)
-    counts = rows.groupBy("run", *key).agg(F.count(F.lit(1)).alias("n"))
+    rows = of_runs(wh, wh.spark.table(table), order).select(F.col(RUN_COL).alias("run"), *key)
+    # The stored files are many and small, so they are opened once.
+    counts = written(rows.groupBy("run", *key).agg(F.count(F.lit(1)).alias("n")), "keys-sent")
     refused = {r[0] for r in counts.where("n > 1").select("run").distinct().collect()}
-    known = _stored_keys(rows, visible_rows(wh, table, as_of), key).withColumnsRenamed({c: f"_{k}" for k, c in enumerate(key)})
+    known = _stored_keys(counts, visible_rows(wh, table, as_of), key).withColumnsRenamed({c: f"_{k}" for k, c in enumerate(key)})
     same = [F.col(c).eqNullSafe(F.col(f"_{k}")) for k, c in enumerate(key)]
     refused |= {r[0] for r in counts.join(known, same, "left_semi").select("run").distinct().collect()}
     # Of the rest, each load gives way to those before it.  One row per pair of loads that share a key.
-    left = counts.where(~F.col("run").isin(list(refused))) if refused else counts
+    left = of_runs(wh, counts, refused, "run", others=True) if refused else counts
     shared = left.groupBy(*key).agg(F.collect_set("run").alias("runs")).where("size(runs) > 1").select("runs").distinct()
     for runs in sorted(sorted(order[run] for run in r["runs"]) for r in shared.collect()):
         kept = [k for k in runs if pendings[k].run_id not in refused]
@@ -59,7 +61,5 @@ def commit_keyed(wh: Warehouse, table: str, pendings: list[PendingLoad]) -> list
         accepted = [p for p in pendings if p.run_id not in refused]
         if not accepted or publish(wh, accepted, after=seen):
             break
-    for p in pendings:
-        if p.run_id in refused:
-            discard(wh, p)
+    discard_all(wh, [p for p in pendings if p.run_id in refused])
     return [p.run_id not in refused for p in pendings]
