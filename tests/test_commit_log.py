@@ -42,6 +42,16 @@ def test_unfinished_snapshots_and_taken_numbers_are_passed_over(spark):
     assert sorted(r.load_id for r in log.read().collect()) == ["load 1", "load 2"]
 
 
+def test_commits_in_a_row_list_no_folder(spark, monkeypatch):
+    folder = new_scratch(spark, "commits")
+    log, other = CommitLog(spark, folder), CommitLog(spark, folder)
+    assert [log.append([_row(1)]), other.append([_row(2)]), log.append([_row(3)])] == [1, 2, 3]
+    listed = []
+    monkeypatch.setattr(log, "_numbers", lambda name: listed.append(name) or [])
+    assert [log.append([_row(k)]) for k in (4, 5)] == [4, 5] and log.latest() == 5 and not listed
+    assert other.latest() == 5
+
+
 def test_a_table_as_it_stood(spark):
     wh = job_warehouse(spark, "as-of")
     target = create_table(wh, spark.range(1).schema, TargetSpec("t", column_types={"id": "it's \\ a type"}))
