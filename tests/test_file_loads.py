@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadsmith.operators import loads
-from loadsmith.operators.file_loads import complete_attempt, external_table_load, file_staged_load
+from loadsmith.operators.file_loads import complete_attempt, external_table_load, file_staged_load, read_in_file_order
 from loadsmith.operators.loads import LoadRefused, bulk_load, read_committed
 from loadsmith.operators.tables import TargetSpec, Warehouse, create_table
 from loadsmith.plans import copy_files
@@ -104,3 +104,16 @@ def test_lines_that_a_dump_file_gains_are_loaded(spark):
         target, quarantine, _ = copy_files.import_dump_lines(spark, wh, table(keep), TargetSpec("dump"))
     assert sorted(r.line_no for r in read_committed(wh, target).collect()) == [k for k in range(1, 13) if k % 5]
     assert sorted(r.line_no for r in read_committed(wh, quarantine).collect()) == [5, 10]
+
+
+def test_rows_get_their_places_where_they_are_read(spark):
+    folder = new_scratch(spark, "placed")
+    spark.range(0, 100, 1, 4).write.parquet(folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send
+    try:
+        placed = read_in_file_order(spark, folder)
+        assert sorted((r.position, r.id) for r in placed.collect()) == [(k + 1, k) for k in range(100)]
+        assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
