@@ -213,7 +213,7 @@ def import_dump_lines(spark: SparkSession, wh, copy_lines: DataFrame, dump_spec:
             [
                 (read.good, target, None, None),
                 (read.bad, quarantine, None, None),
-                (line_runs(fresh), ledger, None, None),
+                (line_runs(read.lines), ledger, None, None),
             ],
         )
         if not commit_chain(wh, pendings):

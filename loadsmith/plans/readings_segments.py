@@ -192,7 +192,7 @@ def segment_sliced_load(spark: SparkSession, data_dir: str, n_tasks: int = 24) -
     target = create_table(wh, readings.schema, spec)
     split = written(seg.salted_split(readings, ["device_id"], 6, n_tasks), "readings-slices")
     dealt, slices = seg.one_task_per_slice(split)
-    report = bulk_load(wh, dealt, target)
+    report = bulk_load(wh, dealt, target, as_dealt=True)
     sent = split.groupBy("seg_id", "slice").agg(F.count(F.lit(1)).alias("rows_sent"))
     tasks = [(*slices[t.task], t.rows_loaded, t.seconds) for t in report.tasks]
     loaded = spark.createDataFrame(tasks, "seg_id int, slice int, rows_loaded bigint, seconds double")

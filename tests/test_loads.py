@@ -101,6 +101,16 @@ def test_distributed_and_ranged_layout(spark, wh):
     assert stored == {(k, segment(str(k), 6), want_range[k]) for k in want_range}
 
 
+def test_a_load_adds_one_file_to_each_segment(spark, wh):
+    target = create_table(wh, _rows(spark, 1).schema, TargetSpec("few_files", distributed_by=["k"], n_segments=4))
+    bulk_load(wh, _rows(spark, 400).repartition(8), target)
+    files = spark.table(target).select("_seg", "_metadata.file_path").distinct().groupBy("_seg").count().collect()
+    assert {r["_seg"]: r["count"] for r in files} == {seg: 1 for seg in range(4)}
+    # Rows that the caller has dealt to tasks stay with them.
+    report = bulk_load(wh, _rows(spark, 400).repartition(8), target, as_dealt=True)
+    assert len(report.tasks) == 8
+
+
 def test_clone_and_drop(spark, wh):
     t = create_table(wh, _rows(spark, 1).schema, TargetSpec("t", distributed_by=["k"]))
     bulk_load(wh, _rows(spark, 5), t)
