@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -52,6 +53,19 @@ def test_a_part_that_cannot_be_planned_is_not_retried(spark, wh):
     assert spark.table(target).count() == 0
 
 
+def test_parts_are_under_way_side_by_side(spark, wh):
+    both = threading.Barrier(2, timeout=20)
+
+    class Parts(dict):
+        def __getitem__(self, part):
+            both.wait()
+            return spark.range(part + 1)
+
+    target = create_table(wh, spark.range(1).schema, TargetSpec("side_by_side"))
+    outcomes = load_parts_until_complete(wh, Parts({0: None, 1: None}), target, "all", patience=1)
+    assert [(o.part, o.attempts, o.rows) for o in outcomes] == [(0, 1, 1), (1, 1, 2)]
+
+
 def test_columns_may_start_with_an_underscore(spark, wh):
     rows = spark.range(3).select(F.col("id").alias("_id"))
     target = create_table(wh, rows.schema, TargetSpec("underscore"))
